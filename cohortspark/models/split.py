@@ -29,7 +29,7 @@ def _select_below(df: DataFrame, keys: list[str], row_id: str, targets, name: st
     stats = order_statistics(df, keys, "_u", targets, tiebreak=row_id)
     cut = stats.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("x").alias("_cx"),
                        F.col("x_tiebreak").alias("_ct"))
-    joined = df.join(F.broadcast(cut), [F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in keys], "left")
+    joined = df.join(cut, [F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in keys], "left")
     below = (F.col("_u") < F.col("_cx")) | ((F.col("_u") == F.col("_cx")) & (F.col(row_id) <= F.col("_ct")))
     return joined.withColumn(name, F.coalesce(below, F.lit(False))).drop(
         *[f"_c_{k}" for k in keys], "_cx", "_ct")

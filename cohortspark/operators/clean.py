@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from cohortspark.functions import shift_days
 from cohortspark.operators import recode as R
 from cohortspark.operators.quantiles import exact_quantiles
-from cohortspark.sources.lookups import checked_broadcast
 
 AS_OF = "2021-01-01 00:00:00"
 MIN_AGE_DAYS = 365
@@ -54,14 +53,15 @@ def trim_group_outliers(df: DataFrame, segment: str = "segment", value: str = "n
     """Keeps rows whose value lies strictly between their group's two quantiles.
 
     Rows with a NULL group or value are dropped; groups of one or two rows and
-    constant groups lose every row.  The quantile table (one row per group) is
-    joined back by broadcast, so rows never move to a per-group task.
+    constant groups lose every row.  The quantile table has one row per group;
+    adaptive execution broadcasts it once its real size is known, so rows never
+    move to a per-group task.
     """
     q = segment_quantiles(df, segment, value, low, high).select(
         F.col(segment).alias("_trim_key"), F.col("q02").alias("_trim_lo"), F.col("q98").alias("_trim_hi")
     )
     v = F.col(value).cast("double")
-    joined = df.join(checked_broadcast(q), F.col(segment) == F.col("_trim_key"))
+    joined = df.join(q, F.col(segment) == F.col("_trim_key"))
     return joined.where((v > F.col("_trim_lo")) & (v < F.col("_trim_hi"))).drop("_trim_key", "_trim_lo", "_trim_hi")
 
 

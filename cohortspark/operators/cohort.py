@@ -17,6 +17,8 @@ Plan shape, with the shuffles it costs:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -146,7 +148,9 @@ def lookback_import_lines(
         client_bills["client_id"], client_bills["account_id"], client_bills["bill_id"], lines["line_no"],
         lines["bill_number"], lines["teu"], lines["estimated_value_usd"], lines["arrival_ts"],
     )
-    return joined.dropDuplicates(["client_id", "bill_id", "line_no"])
+    # Repeated lines and matches are exact copies, so a distinct over the projected
+    # columns keeps one row per (client, bill, line) with a hash aggregate.
+    return joined.distinct()
 
 
 def lookback_import_totals(lines: DataFrame, carrier_prefixes: DataFrame) -> DataFrame:
@@ -190,6 +194,7 @@ def cohort_table(
     carrier_prefixes: DataFrame,
     start: str = COHORT_START,
     days: int = HORIZON_DAYS,
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """One row per client first active since ``start`` with a CRM account and first-year billing.
 
@@ -197,6 +202,10 @@ def cohort_table(
     from :func:`first_year_billing`; look-back import totals are summed per
     account over the windows of all its cohort clients and given to each of them
     (NULL when the account has no matched line).
+
+    The per-client base feeds both the output and the look-back's client list;
+    ``materialize`` (for example a reliable checkpoint) stops the first-year
+    joins from running twice.
     """
     anchors = cohort_anchors(companies, shipments, start)
     billing = first_year_billing(first_year_shipments(anchors, shipments, days), balances)
@@ -204,6 +213,8 @@ def cohort_table(
     base = billing.join(companies.select("client_id", "company_name", "account_id"), "client_id").join(
         acct, "account_id"
     )
+    if materialize is not None:
+        base = materialize(base)
     lookback = lookback_import_totals(
         lookback_import_lines(base.select("client_id", "account_id", "anchor_ts"), matches, import_bills, days),
         carrier_prefixes,

@@ -195,14 +195,13 @@ def numeric_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
     """(column_name, bin, lower, upper, count): equal-width bins between each column's min and max."""
-    from cohortspark.sources.lookups import checked_broadcast
-
     long = numeric_long(df, columns)
     ranges = long.groupBy("column_name").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / bins
     b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
         F.least(F.floor((F.col("value") - F.col("_lo")) / width) + 1, F.lit(bins)))
-    binned = long.join(checked_broadcast(ranges), "column_name").withColumn("bin", b.cast("int"))
+    # One row per column: bounded by the schema, so always safe to broadcast.
+    binned = long.join(F.broadcast(ranges), "column_name").withColumn("bin", b.cast("int"))
     return binned.groupBy("column_name", "bin", "_lo", "_hi").agg(F.count(F.lit(1)).alias("count")).select(
         "column_name", "bin",
         (F.col("_lo") + (F.col("bin") - 1) * (F.col("_hi") - F.col("_lo")) / bins).alias("lower"),

@@ -74,7 +74,10 @@ def maturity_filter(spark: SparkSession, root: str, as_of: str = K.AS_OF) -> Dat
 
 
 def _cohort(spark: SparkSession, root: str) -> DataFrame:
-    return cohort_from_tables(SourceTables(spark, root))
+    """The cohort table, checkpointed: the jobs below read it more than once."""
+    from cohortspark.session import cut_lineage
+
+    return cut_lineage(cohort_from_tables(SourceTables(spark, root)))
 
 
 def segment_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -106,8 +109,15 @@ def distinct_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def modelling_table(t: SourceTables, as_of: str = K.AS_OF) -> DataFrame:
-    """The cleaned modelling table over a set of source tables."""
-    return K.clean_cohort(cohort_from_tables(t), lookups_of(t), as_of)
+    """The cleaned modelling table over a set of source tables.
+
+    The cohort is checkpointed first: the trim reads it twice (quantiles, then
+    the filter), and a lost executor then re-reads a small table instead of
+    replaying the event joins.
+    """
+    from cohortspark.session import cut_lineage
+
+    return K.clean_cohort(cut_lineage(cohort_from_tables(t)), lookups_of(t), as_of)
 
 
 def clean_modelling_table(spark: SparkSession, root: str, as_of: str = K.AS_OF) -> DataFrame:
@@ -117,8 +127,10 @@ def clean_modelling_table(spark: SparkSession, root: str, as_of: str = K.AS_OF)
 
 def cleaning_stage_counts(spark: SparkSession, root: str, as_of: str = K.AS_OF) -> DataFrame:
     """Rows, columns and non-null cells after each cleaning step."""
+    from cohortspark.session import cut_lineage
+
     t = SourceTables(spark, root)
-    return K.stage_counts(K.clean_stages(cohort_from_tables(t), lookups_of(t), as_of))
+    return K.stage_counts(K.clean_stages(cut_lineage(cohort_from_tables(t)), lookups_of(t), as_of))
 
 
 def write_clean_modelling_table(spark: SparkSession, root: str, out_path: str, as_of: str = K.AS_OF) -> DataFrame:

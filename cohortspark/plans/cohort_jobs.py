@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions import month_start, quarter_start, whole_days_between
 from cohortspark.operators import cohort as C
+from cohortspark.session import cut_lineage
 from cohortspark.sources import SourceTables, require_unique_lookups
 
 
@@ -86,7 +87,7 @@ def cohort_from_tables(t: SourceTables, start: str = C.COHORT_START, days: int =
     require_unique_lookups({"carrier_prefixes": t.carrier_prefixes})
     return C.cohort_table(
         t.companies, t.accounts, t.shipments, t.balances, t.matches, t.import_bills, t.carrier_prefixes,
-        start=start, days=days,
+        start=start, days=days, materialize=cut_lineage,
     )
 
 
