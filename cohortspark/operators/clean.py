@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortspark.functions import shift_days
 from cohortspark.operators import recode as R
@@ -71,6 +72,15 @@ def positive_or_null(df: DataFrame, columns=("revenue", "cost")) -> DataFrame:
     return df.where(keep)
 
 
+def _model_column(df: DataFrame, c: str):
+    """Money becomes double; a floating NaN is a missing value and becomes NULL."""
+    if c in MONEY:
+        return F.col(c).cast("double").alias(c)
+    if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
+        return F.when(~F.isnan(c), F.col(c)).alias(c)
+    return F.col(c)
+
+
 @dataclass(frozen=True)
 class Lookups:
     """The lookups the cleaning job joins."""
@@ -101,8 +111,7 @@ def cleaning_steps(lookups: Lookups, as_of: str = AS_OF) -> list[tuple[str, Call
                                                          "_lead").drop("lead_source")
          .withColumnRenamed("_lead", "lead_source")),
         ("drop_non_positive_money", positive_or_null),
-        ("select_model_columns", lambda d: d.select(
-            *[F.col(c).cast("double").alias(c) if c in MONEY else F.col(c) for c in MODELLING_COLUMNS])),
+        ("select_model_columns", lambda d: d.select(*[_model_column(d, c) for c in MODELLING_COLUMNS])),
     ]
 
 

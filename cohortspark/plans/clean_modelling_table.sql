@@ -1,5 +1,5 @@
 -- uses: first_year_cohort
--- The cleaning job, step by step, over the cohort table.
+-- The cleaning job, step by step, over the cohort table; a floating NaN counts as missing.
 WITH sectored AS (
   SELECT c.*,
          coalesce(sc.sector, coalesce(vs.sector, c.vendor_industry), coalesce(os.sector, c.own_industry)) AS sector
@@ -47,9 +47,16 @@ WITH sectored AS (
 SELECT client_id,
        CAST(revenue AS DOUBLE) AS revenue, CAST(net_revenue AS DOUBLE) AS net_revenue, CAST(cost AS DOUBLE) AS cost,
        CAST(prior_value AS DOUBLE) AS prior_value, segment,
-       annual_volume, annual_fcl_volume, annual_air_volume, annual_lcl_volume,
-       reported_shipments, reported_teu, reported_indirect_teu,
-       prior_teu, prior_indirect_teu, prior_indirect_share,
+       CASE WHEN isnan(annual_volume) THEN NULL ELSE annual_volume END AS annual_volume,
+       CASE WHEN isnan(annual_fcl_volume) THEN NULL ELSE annual_fcl_volume END AS annual_fcl_volume,
+       CASE WHEN isnan(annual_air_volume) THEN NULL ELSE annual_air_volume END AS annual_air_volume,
+       CASE WHEN isnan(annual_lcl_volume) THEN NULL ELSE annual_lcl_volume END AS annual_lcl_volume,
+       CASE WHEN isnan(reported_shipments) THEN NULL ELSE reported_shipments END AS reported_shipments,
+       CASE WHEN isnan(reported_teu) THEN NULL ELSE reported_teu END AS reported_teu,
+       CASE WHEN isnan(reported_indirect_teu) THEN NULL ELSE reported_indirect_teu END AS reported_indirect_teu,
+       CASE WHEN isnan(prior_teu) THEN NULL ELSE prior_teu END AS prior_teu,
+       CASE WHEN isnan(prior_indirect_teu) THEN NULL ELSE prior_indirect_teu END AS prior_indirect_teu,
+       CASE WHEN isnan(prior_indirect_share) THEN NULL ELSE prior_indirect_share END AS prior_indirect_share,
        own_industry, vendor_industry, sector, territory, lead_source, partners,
        uses_ecommerce, partners IS NOT NULL AND NOT uses_ecommerce AS has_other_partners,
        CAST(coalesce(trade_role IN ('Exporter', 'Importer & Exporter'), false) AS INTEGER) AS is_exporter,

@@ -73,11 +73,15 @@ def maturity_filter(spark: SparkSession, root: str, as_of: str = K.AS_OF) -> Dat
     return K.maturity_filter(C.client_anchors(t.companies, t.shipments), as_of=as_of).select("client_id", "anchor_ts")
 
 
-def _cohort(spark: SparkSession, root: str) -> DataFrame:
-    """The cohort table, checkpointed: the jobs below read it more than once."""
-    from cohortspark.session import cut_lineage
+def checkpointed_cohort(t: SourceTables) -> DataFrame:
+    """The cohort table, checkpointed once per application: several jobs read it more than once."""
+    from cohortspark.session import cut_lineage, remember
+
+    return remember(t.spark, ("cohort", t.root), lambda: cut_lineage(cohort_from_tables(t)))
 
-    return cut_lineage(cohort_from_tables(SourceTables(spark, root)))
+
+def _cohort(spark: SparkSession, root: str) -> DataFrame:
+    return checkpointed_cohort(SourceTables(spark, root))
 
 
 def segment_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -115,9 +119,7 @@ def modelling_table(t: SourceTables, as_of: str = K.AS_OF) -> DataFrame:
     the filter), and a lost executor then re-reads a small table instead of
     replaying the event joins.
     """
-    from cohortspark.session import cut_lineage
-
-    return K.clean_cohort(cut_lineage(cohort_from_tables(t)), lookups_of(t), as_of)
+    return K.clean_cohort(checkpointed_cohort(t), lookups_of(t), as_of)
 
 
 def clean_modelling_table(spark: SparkSession, root: str, as_of: str = K.AS_OF) -> DataFrame:
@@ -127,10 +129,8 @@ def clean_modelling_table(spark: SparkSession, root: str, as_of: str = K.AS_OF)
 
 def cleaning_stage_counts(spark: SparkSession, root: str, as_of: str = K.AS_OF) -> DataFrame:
     """Rows, columns and non-null cells after each cleaning step."""
-    from cohortspark.session import cut_lineage
-
     t = SourceTables(spark, root)
-    return K.stage_counts(K.clean_stages(cut_lineage(cohort_from_tables(t)), lookups_of(t), as_of))
+    return K.stage_counts(K.clean_stages(checkpointed_cohort(t), lookups_of(t), as_of))
 
 
 def write_clean_modelling_table(spark: SparkSession, root: str, out_path: str, as_of: str = K.AS_OF) -> DataFrame:

@@ -16,14 +16,14 @@ from cohortspark.features.columns import (
 from cohortspark.features.preprocess import fit_preprocessor
 from cohortspark.models.split import kfold, stratified_split
 from cohortspark.plans.cleaning_jobs import modelling_table
-from cohortspark.session import cut_lineage
+from cohortspark.session import cut_lineage, remember
 from cohortspark.sources import SourceTables
 from cohortspark.sources.lookups import checked_broadcast
 
 
 def modelling_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The modelling table, checkpointed: every fit below reads it several times."""
-    return cut_lineage(modelling_table(SourceTables(spark, root)))
+    """The modelling table, checkpointed once per application: every fit below reads it several times."""
+    return remember(spark, ("modelling", root), lambda: cut_lineage(modelling_table(SourceTables(spark, root))))
 
 
 def _imputed(m: DataFrame) -> DataFrame:

@@ -51,3 +51,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_REMEMBERED: dict[tuple, object] = {}
+
+
+def remember(spark: SparkSession, key: tuple, build):
+    """The result of ``build()`` for ``key``, built once per Spark application.
+
+    Jobs use it for checkpointed intermediate tables (the cohort, the modelling
+    table, a search run) that several reports of one application read.
+    """
+    k = (spark.sparkContext.applicationId, *key)
+    if k not in _REMEMBERED:
+        _REMEMBERED[k] = build()
+    return _REMEMBERED[k]
+
+
+def forget_remembered() -> None:
+    """Drop every remembered result, so the next job rebuilds from the source tables."""
+    _REMEMBERED.clear()
