@@ -93,10 +93,17 @@ def solve(g: np.ndarray, feature_idx: Sequence[int], label_idx: int, alpha: floa
     my = g[0, y] / n
     sxx = g[np.ix_(f, f)] - n * np.outer(mx, mx)
     sxy = g[f, y] - n * mx * my
+    # Solve in units of each column's spread, so that columns of very different scale
+    # (money next to 0/1 indicators) do not fall under the rank cut-off.
+    spread = np.sqrt(np.clip(np.diag(sxx), 0.0, None))
+    spread[spread == 0] = 1.0
+    scaled = sxx / np.outer(spread, spread)
+    rhs = sxy / spread
     if alpha:
-        w = np.linalg.solve(sxx + alpha * np.eye(len(f)), sxy)
+        v = np.linalg.solve(scaled + alpha * np.diag(1.0 / spread ** 2), rhs)
     else:
-        w = np.linalg.lstsq(sxx, sxy, rcond=None)[0]
+        v = np.linalg.lstsq(scaled, rhs, rcond=None)[0]
+    w = v / spread
     return float(my - mx @ w), w
 
 

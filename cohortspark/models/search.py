@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.features.columns import FUNCTION_FEATURE, ROW_ID
 from cohortspark.features.preprocess import Preprocessor, fit_preprocessor
+from cohortspark.features.transforms import interaction_names
 from cohortspark.models import linear as L
 from cohortspark.models import trees as TR
 
@@ -90,7 +91,7 @@ def _linear_layout(pre: Preprocessor) -> tuple[list[str], dict]:
     head = [FUNCTION_FEATURE, SQRT_FEATURE] if pre.has_function_feature() else []
     numeric = pre.numeric_kept()
     d1 = numeric
-    d2 = [n for n in names if n not in set([FUNCTION_FEATURE] + numeric) and " " in n]
+    d2 = interaction_names(numeric, 2)[len(numeric):]
     rest = [n for n in names if n not in set([FUNCTION_FEATURE] + numeric + d2)]
     cols = head + d1 + d2 + rest
     pos = {c: i for i, c in enumerate(cols)}
