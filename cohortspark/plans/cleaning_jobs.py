@@ -141,8 +141,8 @@ def write_clean_modelling_table(spark: SparkSession, root: str, out_path: str, a
     t = SourceTables(spark, root)
     cohort = cut_lineage(cohort_from_tables(t))
     stages = K.clean_stages(cohort, lookups_of(t), as_of)
-    stages[-1][1].write.mode("overwrite").parquet(f"{out_path}/table")
-    K.stage_counts(stages).write.mode("overwrite").parquet(f"{out_path}/stage_counts")
+    stages[-1][1].write.mode("errorifexists").parquet(f"{out_path}/table")
+    K.stage_counts(stages).write.mode("errorifexists").parquet(f"{out_path}/stage_counts")
     return spark.read.parquet(f"{out_path}/stage_counts")
 
 

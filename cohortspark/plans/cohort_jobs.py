@@ -98,5 +98,5 @@ def first_year_cohort(spark: SparkSession, root: str, start: str = C.COHORT_STAR
 
 def write_first_year_cohort(spark: SparkSession, root: str, out_path: str, start: str = C.COHORT_START) -> DataFrame:
     """Build the cohort table, write it as Parquet to ``out_path`` and return the written table."""
-    cohort_from_tables(SourceTables(spark, root), start).write.mode("overwrite").parquet(out_path)
+    cohort_from_tables(SourceTables(spark, root), start).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
