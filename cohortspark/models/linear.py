@@ -122,3 +122,52 @@ def squared_error(g: np.ndarray, feature_idx: Sequence[int], label_idx: int, b:
 def r2(sse: float, sst: float) -> float | None:
     """``1 - SSE / SST``; None when the labels are constant."""
     return None if sst <= 0 else 1.0 - sse / sst
+
+
+def pairwise_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, np.ndarray]:
+    """Sums for Pearson r of every column pair over the rows where both are present.
+
+    Returns p x p matrices ``n`` (pair counts), ``sx`` (sum of column a over the
+    pair's rows), ``sxx`` (sum of a squared over them) and ``sxy`` (sum of a * b).
+    Each partition forms them with matrix products of the value and presence
+    matrices; Spark adds the partial matrices, so the driver receives 4 p^2 numbers.
+    """
+    columns = list(columns)
+    p = len(columns)
+    names = [f"_x{i}" for i in range(p)]
+    rows = df.select(*[F.col(c).cast("double").alias(n) for c, n in zip(columns, names)])
+
+    def partial(batches):
+        acc = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[names].to_numpy(dtype=float)
+            present = ~np.isnan(x)
+            m = present.astype(float)
+            x0 = np.where(present, x, 0.0)
+            part = np.stack([m.T @ m, x0.T @ m, (x0 * x0).T @ m, x0.T @ x0])
+            acc = part if acc is None else acc + part
+        if acc is not None:
+            flat = acc.ravel()
+            yield pd.DataFrame({"cell": np.arange(len(flat), dtype=np.int64), "value": flat})
+
+    summed = rows.mapInPandas(partial, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value"))
+    flat = np.zeros(4 * p * p)
+    for r in summed.collect():
+        flat[r["cell"]] = r["value"]
+    n, sx, sxx, sxy = flat.reshape(4, p, p)
+    return {"n": n, "sx": sx, "sxx": sxx, "sxy": sxy}
+
+
+def pearson_from_moments(m: dict[str, np.ndarray]) -> np.ndarray:
+    """Pearson r per pair from :func:`pairwise_moments`; NaN where undefined (fewer than 2 rows, constant)."""
+    n, sx, sxx, sxy = m["n"], m["sx"], m["sxx"], m["sxy"]
+    sy, syy = sx.T, sxx.T
+    with np.errstate(divide="ignore", invalid="ignore"):
+        cov = sxy - sx * sy / n
+        va = sxx - sx * sx / n
+        vb = syy - sy * sy / n
+        r = cov / np.sqrt(va * vb)
+    r[(n < 2) | ~(va > 0) | ~(vb > 0)] = np.nan
+    return r

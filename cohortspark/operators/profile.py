@@ -8,6 +8,7 @@ with a shuffle on (column, value), never by moving a whole column to one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortspark.functions import pearson_r
+from cohortspark.models.linear import pairwise_moments, pearson_from_moments
 
 
 def is_numeric(dtype: T.DataType) -> bool:
@@ -31,25 +33,37 @@ def _long(row_frame: DataFrame, structs: list[Column]) -> DataFrame:
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Per column: Spark type, missing share, cardinality (NULL counted as a value), sample variance."""
+    """Per column: Spark type, missing share, cardinality (NULL counted as a value), sample variance.
+
+    Counts and variances come from one aggregation; distinct values from one
+    shuffle of (column, value) pairs, instead of one distinct aggregate per column.
+    """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(df.schema.fields):
         c = F.col(f.name)
-        aggs += [F.count(c).alias(f"_nn{i}"), F.count_distinct(c).alias(f"_d{i}")]
+        aggs.append(F.count(c).alias(f"_nn{i}"))
         aggs.append((F.var_samp(c.cast("double")) if is_numeric(f.dataType) else F.lit(None).cast("double"))
                     .alias(f"_v{i}"))
     one = df.agg(*aggs)
     structs = []
     for i, f in enumerate(df.schema.fields):
-        nulls = F.col("_rows") - F.col(f"_nn{i}")
         structs.append(F.struct(
             F.lit(f.name).alias("column_name"),
             F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.try_divide(nulls.cast("double"), F.col("_rows").cast("double")).alias("missing_share"),
-            (F.col(f"_d{i}") + F.when(nulls > 0, 1).otherwise(0)).cast("long").alias("cardinality"),
+            F.col("_rows").alias("rows"),
+            F.col(f"_nn{i}").alias("non_null"),
             F.col(f"_v{i}").alias("variance"),
         ))
-    return _long(one, structs)
+    counts = _long(one, structs)
+    levels = value_counts(df, df.columns).groupBy("column_name").agg(F.count(F.lit(1)).alias("levels"))
+    out = counts.join(levels, "column_name", "left")
+    nulls = F.col("rows") - F.col("non_null")
+    return out.select(
+        "column_name", "data_type",
+        F.try_divide(nulls.cast("double"), F.col("rows").cast("double")).alias("missing_share"),
+        F.coalesce(F.col("levels"), F.lit(0)).cast("long").alias("cardinality"),
+        "variance",
+    )
 
 
 def missing_share_ranking(profile: DataFrame) -> DataFrame:
@@ -130,25 +144,31 @@ def frequency_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(col_a, col_b, r, mean_abs_r_a) over rows with no NULL among ``columns``; diagonal included."""
+    """(col_a, col_b, r, mean_abs_r_a) over rows with no NULL among ``columns``; diagonal included.
+
+    The pair sums come from one pass of per-partition matrix products; the
+    p x p result is turned back into rows by Spark.
+    """
     complete = df.dropna(subset=list(columns))
-    aggs = {}
-    for i, a in enumerate(columns):
-        for j in range(i, len(columns)):
-            aggs[(i, j)] = pearson_r(a, columns[j]).alias(f"_r{i}_{j}")
-    one = complete.agg(*aggs.values())
-    structs = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            r = F.col(f"_r{min(i, j)}_{max(i, j)}")
-            if i == j:
-                r = F.when(r.isNotNull(), F.lit(1.0))
-            structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-    pairs = _long(one, structs)
+    pairs = _pearson_pairs(complete, columns, unit_diagonal=True)
     w = Window.partitionBy("col_a")
     return pairs.withColumn("mean_abs_r_a", F.avg(F.abs("r")).over(w))
 
 
+def _pearson_pairs(df: DataFrame, columns: Sequence[str], unit_diagonal: bool) -> DataFrame:
+    """(col_a, col_b, r) for every ordered pair over pairwise-complete rows."""
+    r = pearson_from_moments(pairwise_moments(df, columns))
+    rows = []
+    for i, a in enumerate(columns):
+        for j, b in enumerate(columns):
+            v = float(r[i, j])
+            v = None if math.isnan(v) else v
+            if i == j and unit_diagonal and v is not None:
+                v = 1.0
+            rows.append((a, b, v))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double")
+
+
 def duplicate_rows(df: DataFrame, name: str) -> DataFrame:
     """One row: table name, total rows, distinct rows (NULLs equal), repeated rows."""
     grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
@@ -244,7 +264,7 @@ def profile_report(df: DataFrame, top_k: int = 10, bins: int = 10, high_corr: fl
     # Moments: one wide aggregation.
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
-        aggs += [F.count(F.col(c)).alias(f"n{i}"), F.count_distinct(F.col(c)).alias(f"d{i}")]
+        aggs += [F.count(F.col(c)).alias(f"n{i}")]
         if c in nums:
             x = F.col(c).cast("double")
             aggs += [F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"std{i}"), F.min(x).alias(f"min{i}"),
@@ -254,12 +274,17 @@ def profile_report(df: DataFrame, top_k: int = 10, bins: int = 10, high_corr: fl
     one = df.agg(*aggs)
     structs = []
     for i, c in enumerate(cols):
-        stats = [("count", F.col(f"n{i}")), ("missing", F.col("_rows") - F.col(f"n{i}")), ("distinct", F.col(f"d{i}"))]
+        stats = [("count", F.col(f"n{i}")), ("missing", F.col("_rows") - F.col(f"n{i}"))]
         if c in nums:
             stats += [(s, F.col(f"{s}{i}")) for s in ("mean", "std", "min", "max", "sum", "zeros")]
             stats += [("skewness", F.col(f"skew{i}")), ("kurtosis", F.col(f"kurt{i}"))]
         structs += [F.struct(F.lit(c).alias("c"), F.lit(s).alias("s"), v.cast("double").alias("v")) for s, v in stats]
     moments = one.select("_rows", F.inline(F.array(*structs)))
+    distinct = value_counts(df, cols).where(~F.col("is_null")).groupBy(F.col("column_name").alias("c")).agg(
+        F.count(F.lit(1)).cast("double").alias("v")).withColumn("s", F.lit("distinct"))
+    rows_only = one.select("_rows").withColumn("_j", F.lit(0))
+    distinct = distinct.withColumn("_j", F.lit(0)).join(F.broadcast(rows_only), "_j").select("_rows", "c", "s", "v")
+    moments = moments.unionByName(distinct)
     parts.append(_report_rows(moments, "moments", F.col("c"), none, F.col("s"), F.col("v"), none))
     # Exact quantiles of every numeric column in one grouped call.
     probs = [0.05, 0.25, 0.5, 0.75, 0.95]
@@ -272,7 +297,7 @@ def profile_report(df: DataFrame, top_k: int = 10, bins: int = 10, high_corr: fl
         h = histograms(df, nums, bins)
         parts.append(_report_rows(h, "histogram", F.col("column_name"), none, F.concat(F.lit("bin_"), F.col("bin")),
                                   F.col("count"), F.format_string("[%s, %s]", F.col("lower"), F.col("upper"))))
-        pr = correlation_matrix_pairwise(df, nums)
+        pr = _pearson_pairs(df, nums, unit_diagonal=False)
         parts.append(_report_rows(pr, "pearson", F.col("col_a"), F.col("col_b"), F.lit("r"), F.col("r"), none))
         warn_corr = pr.where((F.col("col_a") < F.col("col_b")) & (F.abs("r") > high_corr))
         parts.append(_report_rows(warn_corr, "warnings", F.col("col_a"), F.col("col_b"), F.lit("high_correlation"),
@@ -280,14 +305,9 @@ def profile_report(df: DataFrame, top_k: int = 10, bins: int = 10, high_corr: fl
     tv = top_values(df, cols, top_k)
     parts.append(_report_rows(tv, "top_values", F.col("column_name"), none, F.concat(F.lit("top_"), F.col("rank")),
                               F.col("count"), F.col("value")))
-    # Co-missing counts for every pair of columns.
-    cm = df.agg(*[F.count(F.when(F.col(a).isNull() & F.col(b).isNull(), 1)).alias(f"m{i}_{j}")
-                  for i, a in enumerate(cols) for j, b in enumerate(cols) if i < j] or [F.lit(0).alias("_none")])
-    cm_structs = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"m{i}_{j}").cast("double").alias("v"))
-                  for i, a in enumerate(cols) for j, b in enumerate(cols) if i < j]
-    if cm_structs:
-        cml = cm.select(F.inline(F.array(*cm_structs)))
-        parts.append(_report_rows(cml, "co_missing", F.col("a"), F.col("b"), F.lit("both_missing"), F.col("v"), none))
+    # Co-missing counts: rows grouped by their pattern of NULL columns, then each pattern's pairs.
+    parts.append(_report_rows(co_missing(df), "co_missing", F.col("col_a"), F.col("col_b"), F.lit("both_missing"),
+                              F.col("rows"), none))
     # Warnings derived from the moments.
     m = moments.groupBy("c", "_rows").pivot("s").agg(F.first("v"))
     rules = [
@@ -312,11 +332,15 @@ def profile_report(df: DataFrame, top_k: int = 10, bins: int = 10, high_corr: fl
     return out
 
 
-def correlation_matrix_pairwise(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(col_a, col_b, r): Pearson r of every ordered pair over its pairwise-complete rows."""
-    aggs = [pearson_r(a, columns[j]).alias(f"_r{i}_{j}") for i, a in enumerate(columns) for j in range(i, len(columns))]
-    one = df.agg(*aggs)
-    structs = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                        F.col(f"_r{min(i, j)}_{max(i, j)}").alias("r"))
-               for i, a in enumerate(columns) for j, b in enumerate(columns)]
-    return _long(one, structs)
+def co_missing(df: DataFrame) -> DataFrame:
+    """(col_a, col_b, rows): rows where both columns are NULL, for every pair a < b with any.
+
+    Rows are first counted per pattern of NULL columns; only the patterns,
+    not the rows, are expanded into pairs.
+    """
+    cols = df.columns
+    pattern = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols]), lambda x: x.isNotNull())
+    patterns = df.select(pattern.alias("nulls")).groupBy("nulls").agg(F.count(F.lit(1)).alias("n"))
+    a = patterns.select("nulls", "n", F.posexplode("nulls").alias("ia", "col_a"))
+    pairs = a.select("n", "col_a", "ia", F.posexplode("nulls").alias("ib", "col_b")).where(F.col("ia") < F.col("ib"))
+    return pairs.groupBy("col_a", "col_b").agg(F.sum("n").cast("double").alias("rows"))
