@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cohortspark.session import cut_lineage
 
 FEATURES = "features"
+ROWS_PER_PARTITION = 100_000
 
 
 def assemble(df: DataFrame, feature_cols: list[str], out: str = FEATURES) -> DataFrame:
@@ -70,7 +71,11 @@ class AdaBoostModel:
 def fit_adaboost(df: DataFrame, label: str, learning_rate: float, rounds: int = 50, depth: int = 3,
                  seed: int = 614, checkpoint_every: int = 10) -> AdaBoostModel:
     """AdaBoost.R2 with linear loss over ``df`` (which holds ``features`` and the label)."""
-    data = cut_lineage(df.select(FEATURES, F.col(label).cast("double").alias("_y")).withColumn("_w", F.lit(1.0)))
+    rows = df.select(FEATURES, F.col(label).cast("double").alias("_y")).withColumn("_w", F.lit(1.0))
+    # Each round runs several small jobs over the same rows: size the partitions to the data
+    # (about ROWS_PER_PARTITION rows each) so small tables do not pay for many idle tasks.
+    parts = max(1, math.ceil(rows.count() / ROWS_PER_PARTITION))
+    data = cut_lineage(rows.repartition(parts))
     model = AdaBoostModel()
     for r in range(rounds):
         tree = DecisionTreeRegressor(featuresCol=FEATURES, labelCol="_y", weightCol="_w", maxDepth=depth,
