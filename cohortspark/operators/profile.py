@@ -240,15 +240,19 @@ def _report_rows(df: DataFrame, section: str, column: Column, other: Column, sta
                      value.cast("double").alias("value"), text.cast("string").alias("text"))
 
 
-def profile_report(df: DataFrame, top_k: int = 10, bins: int = 10, high_corr: float = 0.9) -> DataFrame:
+def profile_report(df: DataFrame, top_k: int = 10, bins: int = 10, high_corr: float = 0.9,
+                   key: str | None = None) -> DataFrame:
     """A data-quality report in long form: one row per (section, column, other column, statistic).
 
     Sections: ``overview`` (rows, columns, duplicate rows), ``moments`` (count,
     missing, distinct, mean, std, min, max, sum, zeros, skewness, kurtosis),
     ``quantiles`` (exact 5/25/50/75/95%), ``top_values``, ``histogram``,
-    ``pearson`` (pairwise-complete), ``co_missing`` and ``warnings``.
+    ``pearson`` and ``spearman`` (both pairwise-complete), ``co_missing`` and
+    ``warnings``.  ``key``, a unique row identifier if the table has one, lets
+    the rank correlations skip attaching a row id of their own.
     """
     from cohortspark.operators.quantiles import exact_quantiles
+    from cohortspark.operators.spearman import spearman_matrix
 
     nums = numeric_columns(df)
     cols = df.columns
@@ -299,6 +303,8 @@ def profile_report(df: DataFrame, top_k: int = 10, bins: int = 10, high_corr: fl
                                   F.col("count"), F.format_string("[%s, %s]", F.col("lower"), F.col("upper"))))
         pr = _pearson_pairs(df, nums, unit_diagonal=False)
         parts.append(_report_rows(pr, "pearson", F.col("col_a"), F.col("col_b"), F.lit("r"), F.col("r"), none))
+        sp = spearman_matrix(df, nums, key=key)
+        parts.append(_report_rows(sp, "spearman", F.col("col_a"), F.col("col_b"), F.lit("rho"), F.col("rho"), none))
         warn_corr = pr.where((F.col("col_a") < F.col("col_b")) & (F.abs("r") > high_corr))
         parts.append(_report_rows(warn_corr, "warnings", F.col("col_a"), F.col("col_b"), F.lit("high_correlation"),
                                   F.col("r"), F.lit("absolute Pearson r above threshold")))
