@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from cohortspark.functions import month_start, quarter_start, whole_days_between
 from cohortspark.operators import cohort as C
 from cohortspark.session import cut_lineage
 from cohortspark.sources import SourceTables, require_unique_lookups
+from cohortspark.sources.sql_file import sql_file_source
 
 
 def client_anchor_dates(spark: SparkSession, root: str, start: str = C.COHORT_START) -> DataFrame:
@@ -100,3 +103,17 @@ def write_first_year_cohort(spark: SparkSession, root: str, out_path: str, start
     """Build the cohort table, write it as Parquet to ``out_path`` and return the written table."""
     cohort_from_tables(SourceTables(spark, root), start).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+COHORT_SQL_FILE = os.path.join(os.path.dirname(os.path.dirname(__file__)), "sql", "first_year_cohort.sql")
+
+
+def first_year_cohort_from_sql(spark: SparkSession, root: str, start: str = C.COHORT_START,
+                               days: int = C.HORIZON_DAYS, path: str = COHORT_SQL_FILE) -> DataFrame:
+    """The cohort table from a parameterised Spark SQL file run over the source tables as views.
+
+    For teams that keep the cohort definition as SQL: the statement in
+    ``path`` binds ``:start`` and ``:days`` and returns the same 29 columns as
+    :func:`first_year_cohort`.
+    """
+    return sql_file_source(spark, path, {"start": start, "days": days}, root=root)

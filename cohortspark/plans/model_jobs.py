@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortspark.features import transforms as X
-from cohortspark.features.columns import IMPUTED_FEATURES, ROW_ID
+from cohortspark.features.columns import IMPUTED_FEATURES, ROW_ID, TARGETS
 from cohortspark.models import linear as L
 from cohortspark.models import search as S
 from cohortspark.models import store
 from cohortspark.models.metrics import measured_vs_predicted, regression_metrics
 from cohortspark.models.split import SEED, kfold, stratified_split
+from cohortspark.operators.select import select_target
 from cohortspark.plans.feature_jobs import modelling_rows
 from cohortspark.session import checkpoint_dir, cut_lineage, remember
 
@@ -97,7 +98,7 @@ class ModelRun:
 
 def training_split(spark: SparkSession, root: str, label: str = TARGET, seed: int = SEED, k: int = FOLDS) -> DataFrame:
     """Modelling rows with a label, with ``is_test`` (30% stratified by segment) and ``fold`` for the rest."""
-    rows = modelling_rows(spark, root).where(F.col(label).isNotNull())
+    rows = select_target(modelling_rows(spark, root), TARGETS, label)
     split = stratified_split(rows, ROW_ID, "segment", seed=seed)
     train = kfold(split.where(~F.col("is_test")), ROW_ID, k, seed)
     test = split.where(F.col("is_test")).withColumn("fold", F.lit(None).cast("int"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.operators.select import normalize_names
+
 # The key column of each lookup and whether a repeated key is tolerated
 # (bucket lookups: the lowest bucket_order wins) or rejects the run.
 LOOKUP_KEYS: dict[str, tuple[str, bool]] = {
@@ -22,14 +25,15 @@ LOOKUP_KEYS: dict[str, tuple[str, bool]] = {
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def read_csv_lookup(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed CSV of string columns.
+def read_csv_lookup(spark: SparkSession, path: str, renames: Mapping[str, str] | None = None) -> DataFrame:
+    """Read a headed CSV of string columns, with lower-cased names and the key renamed by ``renames``.
 
     Every column stays a string, so codes such as ``01`` keep their leading
     zero; a byte-order mark, CRLF line ends and quoted commas are handled by
     the CSV reader.
     """
-    return spark.read.options(header=True, inferSchema=False, multiLine=False, encoding="UTF-8").csv(path)
+    raw = spark.read.options(header=True, inferSchema=False, multiLine=False, encoding="UTF-8").csv(path)
+    return normalize_names(raw, renames)
 
 
 def duplicate_lookup_keys(lookups: dict[str, DataFrame]) -> DataFrame:
