@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -77,9 +78,14 @@ def fit_adaboost(df: DataFrame, label: str, learning_rate: float, rounds: int =
     parts = max(1, math.ceil(rows.count() / ROWS_PER_PARTITION))
     data = cut_lineage(rows.repartition(parts))
     model = AdaBoostModel()
+    # Rows of the previous round stay cached until the current round's rows are built from them.
+    previous: DataFrame | None = None
     for r in range(rounds):
         tree = DecisionTreeRegressor(featuresCol=FEATURES, labelCol="_y", weightCol="_w", maxDepth=depth,
                                      seed=seed + r).fit(data)
+        if previous is not None:
+            previous.unpersist()
+            previous = None
         scored = tree.setPredictionCol("_p").transform(data).withColumn("_e", F.abs(F.col("_p") - F.col("_y")))
         # Losses are errors over their maximum, so one pass gives the maximum and both weighted sums.
         s = scored.agg(F.max("_e").alias("emax"), F.sum(F.col("_w") * F.col("_e")).alias("we"),
@@ -102,7 +108,14 @@ def fit_adaboost(df: DataFrame, label: str, learning_rate: float, rounds: int =
         if r == rounds - 1:
             break
         updated = scored.withColumn("_w", F.col("_w") * F.pow(F.lit(beta), (F.lit(1.0) - loss) * learning_rate))
-        data = updated.select(FEATURES, "_y", "_w")
-        if (r + 1) % checkpoint_every == 0:
-            data = cut_lineage(data)
+        updated = updated.select(FEATURES, "_y", "_w")
+        if data.storageLevel.useMemory or data.storageLevel.useDisk:
+            previous = data
+        # Each fit reads its rows several times: cache them, and cut the lineage into the reliable
+        # checkpoint folder every few rounds so a lost executor replays at most that many rounds.
+        data = cut_lineage(updated) if (r + 1) % checkpoint_every == 0 else updated.persist(StorageLevel.MEMORY_AND_DISK)
+    if previous is not None:
+        previous.unpersist()
+    if data.storageLevel.useMemory or data.storageLevel.useDisk:
+        data.unpersist()
     return model

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -191,16 +192,32 @@ def approx_cardinality(df: DataFrame, rsd: float = 0.01) -> DataFrame:
                                 F.col(f"_n{i}").cast("long").alias("null_count")) for i, c in enumerate(df.columns)])
 
 
-def top_values(df: DataFrame, columns: Sequence[str], k: int = 10, salts: int = 64) -> DataFrame:
-    """The ``k`` most frequent values of every column, ties by value, as (column_name, value, count, rank).
+def top_values(df: DataFrame, columns: Sequence[str], k: int = 10) -> DataFrame:
+    """The ``k`` most frequent values of every column, ties by value (NULL first), as (column_name, value, count, rank).
 
-    Candidates are first cut to ``k`` per (column, hash slice of the value), so
-    the final per-column ranking sorts at most ``k * salts`` rows.
+    After the count shuffle each value's count is complete in one partition, so
+    every partition keeps only its own ``k`` best per column (a bounded heap,
+    merged batch by batch in Arrow).  The final ranking then sorts at most
+    ``k`` rows per column per partition, however many distinct values exist.
     """
-    counts = value_counts(df, columns).withColumn("_slice", F.pmod(F.hash("value", "is_null"), F.lit(salts)))
+    counts = value_counts(df, columns)
+    schema = "column_name string, value string, is_null boolean, count long"
+
+    def cut(pdf: pd.DataFrame) -> pd.DataFrame:
+        ordered = pdf.sort_values(["count", "is_null", "value"], ascending=[False, False, True],
+                                  na_position="first", kind="mergesort")
+        return ordered.groupby("column_name", sort=False).head(k)
+
+    def local_best(batches):
+        best = None
+        for pdf in batches:
+            if not pdf.empty:
+                best = cut(pdf if best is None else pd.concat([best, pdf], ignore_index=True))
+        if best is not None and not best.empty:
+            yield best
+
+    cands = counts.select("column_name", "value", "is_null", F.col("count").cast("long")).mapInPandas(local_best, schema)
     order = [F.desc("count"), F.asc_nulls_first("value")]
-    local = counts.withColumn("_lr", F.row_number().over(Window.partitionBy("column_name", "_slice").orderBy(*order)))
-    cands = local.where(F.col("_lr") <= k)
     ranked = cands.withColumn("rank", F.row_number().over(Window.partitionBy("column_name").orderBy(*order)))
     return ranked.where(F.col("rank") <= k).select("column_name", "value", "count", "rank")
 
