@@ -139,14 +139,11 @@ def correlation_drops(features: list[tuple[str, int]], n: int, both: dict[tuple[
     """(dropped feature, partner) from one ordered pass over indicator pairs.
 
     ``features`` are (name, count of ones) in the order of the pass.  Pearson r
-    of two 0/1 columns follows from their counts and co-occurrence; each
-    feature's mean |r| includes the diagonal and is rounded to 12 decimals.
-    When |r| of a pair exceeds ``cut`` and neither member is dropped yet, the
-    one with the larger mean |r| goes, the earlier one on a tie.
+    of two 0/1 columns follows from their counts and co-occurrence, so no
+    indicator is ever expanded; the pass itself is :func:`correlated_drop_pass`.
     """
     names = [f for f, _ in features]
     ones = dict(features)
-    m = len(names)
 
     def r(a: str, b: str) -> float | None:
         if a == b:
@@ -158,7 +155,19 @@ def correlation_drops(features: list[tuple[str, int]], n: int, both: dict[tuple[
             return None
         return (n * nab - na * nb) / math.sqrt(den)
 
-    rs = [[r(a, b) for b in names] for a in names]
+    return correlated_drop_pass(names, [[r(a, b) for b in names] for a in names], cut)
+
+
+def correlated_drop_pass(names: list[str], rs: list[list[float | None]],
+                         cut: float = CORRELATION_CUT) -> list[tuple[str, str]]:
+    """(dropped feature, partner) from one pass over the pairs of ``names`` in order.
+
+    ``rs`` is the Pearson matrix (None where undefined, 1 on the diagonal).
+    Each feature's mean |r| includes the diagonal and is rounded to 12
+    decimals.  When |r| of a pair exceeds ``cut`` and neither member is
+    dropped yet, the one with the larger mean |r| goes, the earlier one on a tie.
+    """
+    m = len(names)
     mean_abs = [round(sum(abs(x) for x in row if x is not None) / m, 12) for row in rs]
     dropped: dict[str, str] = {}
     for i in range(m):
