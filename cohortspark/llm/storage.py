@@ -1,0 +1,21 @@
+"""Folders for what a job writes on its way, in the shared checkpoint folder of the session."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cohortspark.session import checkpoint_dir
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The path of a folder that does not exist yet, under ``spark.checkpoint.dir``."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as compressed Parquet and read back, so that later steps read it and never redo it."""
+    folder = new_folder(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
