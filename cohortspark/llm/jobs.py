@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.llm import decontaminate, id_files, language, packing, search, simhash, tokens
+from cohortspark.llm import decontaminate, id_files, language, main_text, packing, search, simhash, tokens, warc
+from cohortspark.llm.storage import new_folder
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -56,3 +57,18 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The ten best matches in the whole corpus for every twentieth document."""
     return search.top_documents(table(spark, root, "documents"), F.col("doc_id") % 20 == 0)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written to WARC archives, as the archives list them when read back."""
+    folder = new_folder(spark, "archives")
+    warc.write_archives(table(spark, root, "pages"), folder)
+    records = warc.read_archives(spark, folder).where("reason is null")
+    return records.select(
+        warc.page_number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_number("refers_to").alias("refers_to"))
+
+
+def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.main_texts(table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))

@@ -89,10 +89,12 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
-def fit(features: list[tuple[np.ndarray, np.ndarray]], labels: list[str], dims: int = 8, epochs: int = 5,
+def fit(features: list[tuple[np.ndarray, np.ndarray]], labels: list[str], dims: int = 8, steps: int = 500,
         rate: float = 2.0, batch: int = 32, seed: int = 7) -> LanguageModel:
     """Train on (buckets, counts) per text by stochastic gradient descent, then calibrate on a fifth held back.
 
+    Few texts are gone through more often, so that about ``steps`` batches are seen in any case.
+
     The temperature makes the held-back probabilities fit; texts scoring below all but one
     in a thousand of the right ones held back are rejected, and never one scoring over one half.
     """
@@ -105,7 +107,8 @@ def fit(features: list[tuple[np.ndarray, np.ndarray]], labels: list[str], dims:
     weights, bias = random.normal(0, 0.1, (dims, len(languages))), np.zeros(len(languages))
     order = random.permutation(len(x))
     held, train = np.split(order, [len(x) // 5])
-    for epoch in range(epochs):
+    epochs = -(-steps * batch // max(len(train), 1))
+    for epoch in range(epochs if len(train) else 0):
         step = rate * (1 - epoch / epochs)
         for start in range(0, len(train), batch):
             part = train[start : start + batch]
@@ -194,3 +197,18 @@ def identify(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
 def held_out(doc_id: str = "doc_id") -> Column:
     """A fixed quarter of the documents, kept from training."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+
+
+def only_accepted(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """The rows of ``documents`` whose language the model accepts, with all their columns; none without a model."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)  # of fixed size, as above
+
+    def keep(batches):
+        held = shared.value
+        for batch in batches:
+            for at in range(0, batch.num_rows if held else 0, 500):
+                part = batch.slice(at, 500)
+                names, scores = held.predict([text or "" for text in part.column("text").to_pylist()])
+                yield part.filter(pa.array([name != UNKNOWN and score >= held.threshold for name, score in zip(names, scores)], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
