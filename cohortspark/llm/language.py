@@ -96,7 +96,8 @@ def fit(features: list[tuple[np.ndarray, np.ndarray]], labels: list[str], dims:
     Few texts are gone through more often, so that about ``steps`` batches are seen in any case.
 
     The temperature makes the held-back probabilities fit; texts scoring below all but one
-    in a thousand of the right ones held back are rejected, and never one scoring over one half.
+    in a thousand of the right ones held back are rejected, and never one scoring over one and a
+    half times chance: texts unlike any training text stay near chance.
     """
     languages = sorted(set(labels))
     y = np.array([languages.index(label) for label in labels])
@@ -137,7 +138,7 @@ def fit(features: list[tuple[np.ndarray, np.ndarray]], labels: list[str], dims:
         right = lambda t: softmax(logits / t)[np.arange(len(held)), y[held]]
         model.temperature = float(min(np.geomspace(0.05, 5, 60), key=lambda t: -np.log(right(t) + 1e-12).mean()))
         sure = right(model.temperature)[logits.argmax(1) == y[held]]
-        model.threshold = float(min(0.5, np.quantile(sure, 0.001))) if len(sure) else 0.0
+        model.threshold = float(min(0.5, 1.5 / len(languages), np.quantile(sure, 0.001))) if len(sure) else 0.0
     return model
 
 
