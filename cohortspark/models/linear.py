@@ -21,6 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: A variance below this share of the sum of squares is taken for rounding.
+CONSTANT = 1e-12
+
+
 def cross_products(df: DataFrame, group_cols: Sequence[str], columns: Sequence[str]) -> dict[tuple, np.ndarray]:
     """Per group: the (1 + k) x (1 + k) matrix of sums of products of ``[1, columns...]``.
 
@@ -135,7 +139,10 @@ def pairwise_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, np.ndar
     columns = list(columns)
     p = len(columns)
     names = [f"_x{i}" for i in range(p)]
-    rows = df.select(*[F.col(c).cast("double").alias(n) for c, n in zip(columns, names)])
+    values = [F.col(c).cast("double") for c in columns]
+    # Sums of large values with a small spread would cancel, so each column is counted from its least value.
+    least = df.agg(*[F.min(F.when(~F.isnan(v), v)).alias(n) for v, n in zip(values, names)]).first() or [0.0] * p
+    rows = df.select(*[(v - F.lit(m or 0.0)).alias(n) for v, m, n in zip(values, least, names)])
 
     def partial(batches):
         acc = None
@@ -169,5 +176,6 @@ def pearson_from_moments(m: dict[str, np.ndarray]) -> np.ndarray:
         va = sxx - sx * sx / n
         vb = syy - sy * sy / n
         r = cov / np.sqrt(va * vb)
-    r[(n < 2) | ~(va > 0) | ~(vb > 0)] = np.nan
+    # What rounding leaves of a constant's variance is tiny beside its sum of squares.
+    r[(n < 2) | ~(va > CONSTANT * sxx) | ~(vb > CONSTANT * syy)] = np.nan
     return r

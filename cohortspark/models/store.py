@@ -14,6 +14,7 @@ import json
 from dataclasses import asdict
 
 from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +61,12 @@ def versions(spark: SparkSession, root: str) -> DataFrame:
 
 def load_model(spark: SparkSession, root: str, version: str | None = None) -> FittedCandidate:
     """Load the named version, or the newest one when no name is given."""
-    idx = versions(spark, root)
+    try:
+        idx = versions(spark, root)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"no model archive under {root}") from None
     if version is not None:
         idx = idx.where(F.col("version") == version)
     found = idx.orderBy(F.desc("saved_at"), F.desc("version")).limit(1).collect()

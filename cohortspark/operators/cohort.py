@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions import month_start, null_safe_difference, quarter_start, shift_days, string_prefix
+from cohortspark.session import written
 from cohortspark.sources.lookups import checked_broadcast
 
 COHORT_START = "2017-01-01 00:00:00"
@@ -85,12 +86,14 @@ def first_year_shipments(anchors: DataFrame, shipments: DataFrame, days: int = H
     """(client_id, shipment_id, anchor_ts, accepted_ts) of live shipments in [anchor, anchor + days].
 
     Both ends are closed and the time of day is kept.  The output is
-    partitioned by shipment id, ready for the balance join.
+    partitioned by shipment id, ready for the balance join.  The anchors, one
+    row per client, are written first: only then can Spark split the join
+    where one client has a large share of all shipments.
     """
     live = shipments.where(F.col("is_live") & F.col("accepted_ts").isNotNull()).select(
         "shipment_id", "client_id", "accepted_ts"
     )
-    a = anchors.select("client_id", "anchor_ts")
+    a = written(anchors.select("client_id", "anchor_ts"), "anchors")
     joined = live.join(
         a,
         (live["client_id"] == a["client_id"])
@@ -184,6 +187,16 @@ def reported_indirect_teu(accounts: DataFrame) -> DataFrame:
     )
 
 
+def cohort_base(companies: DataFrame, accounts: DataFrame, shipments: DataFrame, balances: DataFrame,
+                start: str = COHORT_START, days: int = HORIZON_DAYS) -> DataFrame:
+    """The cohort's clients with their CRM attributes and first-year billing, without import activity."""
+    anchors = cohort_anchors(companies, shipments, start)
+    billing = first_year_billing(first_year_shipments(anchors, shipments, days), balances)
+    acct = accounts.select("account_id", *ACCOUNT_ATTRIBUTES, *DECLARED_VOLUMES, "reported_direct_teu")
+    return billing.join(companies.select("client_id", "company_name", "account_id"), "client_id").join(
+        acct, "account_id")
+
+
 def cohort_table(
     companies: DataFrame,
     accounts: DataFrame,
@@ -207,12 +220,7 @@ def cohort_table(
     ``materialize`` (for example a reliable checkpoint) stops the first-year
     joins from running twice.
     """
-    anchors = cohort_anchors(companies, shipments, start)
-    billing = first_year_billing(first_year_shipments(anchors, shipments, days), balances)
-    acct = accounts.select("account_id", *ACCOUNT_ATTRIBUTES, *DECLARED_VOLUMES, "reported_direct_teu")
-    base = billing.join(companies.select("client_id", "company_name", "account_id"), "client_id").join(
-        acct, "account_id"
-    )
+    base = cohort_base(companies, accounts, shipments, balances, start, days)
     if materialize is not None:
         base = materialize(base)
     lookback = lookback_import_totals(

@@ -271,6 +271,8 @@ def profile_report(df: DataFrame, top_k: int = 10, bins: int = 10, high_corr: fl
     from cohortspark.operators.quantiles import exact_quantiles
     from cohortspark.operators.spearman import spearman_matrix
 
+    # A floating NaN says no more than a NULL; left in, it would turn moments and bin edges into NaN.
+    df = df.select(*[F.when(~F.isnan(c), F.col(c)).alias(c) if t in ("double", "float") else F.col(c) for c, t in df.dtypes])
     nums = numeric_columns(df)
     cols = df.columns
     none = F.lit(None)

@@ -22,6 +22,7 @@ moving a whole column to one task:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,6 +37,10 @@ def _present(c: str):
     return x.isNotNull() & ~F.isnan(x)
 
 
+#: Columns that one bit mask holds.
+MASK_BITS = 62
+
+
 def spearman_matrix(df: DataFrame, columns: Sequence[str], key: str | None = None, buckets: int = 256) -> DataFrame:
     """(col_a, col_b, rho, pair_rows) for every ordered pair of ``columns``, diagonal included.
 
@@ -48,11 +53,15 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str], key: str | None = Non
     p = len(cols)
     if p == 0:
         return df.sparkSession.createDataFrame([], "col_a string, col_b string, rho double, pair_rows long")
-    if p > 62:
-        raise ValueError("at most 62 columns: presence is kept as a bit mask")
     if key is None:
         df = cut_lineage(df.select(*cols).withColumn(ROW_KEY, F.monotonically_increasing_id()))
         key = ROW_KEY
+    if p > MASK_BITS:  # presence is kept as a bit mask, so wider tables are taken two groups of columns at a time
+        groups = [cols[i : i + MASK_BITS // 2] for i in range(0, p, MASK_BITS // 2)]
+        parts = [spearman_matrix(df, [*a, *b], key).where(F.col("col_a").isin(a) & F.col("col_b").isin(b) | F.col("col_a").isin(b) & F.col("col_b").isin(a))
+                 for n, a in enumerate(groups) for b in groups[n + 1 :]]
+        parts += [spearman_matrix(df, group, key) for group in groups]
+        return reduce(DataFrame.unionByName, parts)
     mask = sum((F.when(_present(c), F.lit(1 << b)).otherwise(F.lit(0)) for b, c in enumerate(cols)), F.lit(0))
     long = df.select(
         F.col(key).alias("_k"), mask.cast("long").alias("_m"),

@@ -84,32 +84,41 @@ def _cohort(spark: SparkSession, root: str) -> DataFrame:
     return checkpointed_cohort(SourceTables(spark, root))
 
 
+def _billed_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort clients with attributes and money only; the import tables are not read."""
+    from cohortspark.session import cut_lineage, remember
+
+    t = SourceTables(spark, root)
+    return remember(spark, ("billed_cohort", root), lambda: cut_lineage(
+        C.cohort_base(t.companies, t.accounts, t.shipments, t.balances).select("client_id", "segment", "net_revenue", "revenue", "cost")))
+
+
 def segment_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact 2% and 98% quantiles of first-year net revenue per raw segment."""
-    return K.segment_quantiles(_cohort(spark, root))
+    return K.segment_quantiles(_billed_cohort(spark, root))
 
 
 def approx_segment_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-based 2% and 98% quantiles per raw segment, one pass, for very large cohorts."""
-    rows = _cohort(spark, root).where(F.col("segment").isNotNull() & F.col("net_revenue").isNotNull())
+    rows = _billed_cohort(spark, root).where(F.col("segment").isNotNull() & F.col("net_revenue").isNotNull())
     return approx_quantiles(rows, ["segment"], "net_revenue", [K.TRIM_LOW, K.TRIM_HIGH], ["q02", "q98"])
 
 
 def segment_outlier_trim(spark: SparkSession, root: str) -> DataFrame:
     """Cohort clients strictly inside their raw segment's 2%..98% net revenue range."""
-    rows = _cohort(spark, root).where(F.col("net_revenue").isNotNull())
+    rows = _billed_cohort(spark, root).where(F.col("net_revenue").isNotNull())
     return K.trim_group_outliers(rows).select(
         "client_id", "segment", F.col("net_revenue").cast("double").alias("net_revenue"))
 
 
 def positive_money_filter(spark: SparkSession, root: str) -> DataFrame:
     """Cohort clients without zero or negative revenue or cost; missing values stay."""
-    return K.positive_or_null(_cohort(spark, root)).select("client_id", "revenue", "cost")
+    return K.positive_or_null(_billed_cohort(spark, root)).select("client_id", "revenue", "cost")
 
 
 def distinct_segments(spark: SparkSession, root: str) -> DataFrame:
     """Raw segment values among cohort clients, NULL included, with their client counts."""
-    return _cohort(spark, root).groupBy("segment").agg(F.count(F.lit(1)).alias("clients"))
+    return _billed_cohort(spark, root).groupBy("segment").agg(F.count(F.lit(1)).alias("clients"))
 
 
 def modelling_table(t: SourceTables, as_of: str = K.AS_OF) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The search job (split, fold, search, refit, hold-out scoring) runs once per
 session and table folder; the reports below read its results.  Archive and
-export folders default to folders under the session's checkpoint folder and
+export folders default to folders beside the checkpoint folder, where later applications find them, and
 can be given explicitly.
 """
 
@@ -24,7 +24,7 @@ from cohortspark.models.metrics import measured_vs_predicted, regression_metrics
 from cohortspark.models.split import SEED, kfold, stratified_split
 from cohortspark.operators.select import select_target
 from cohortspark.plans.feature_jobs import modelling_rows
-from cohortspark.session import checkpoint_dir, cut_lineage, remember
+from cohortspark.session import cut_lineage, lasting_dir, remember
 
 TARGET = "revenue"
 FOLDS = 5
@@ -222,7 +222,8 @@ def measured_vs_predicted_bins(spark: SparkSession, root: str, bins: int = 20) -
 
 
 def _folder(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}"
+    """A folder that later applications find again, beside this one's checkpoints."""
+    return f"{lasting_dir(spark)}/{name}"
 
 
 def model_archive(spark: SparkSession, root: str, archive_root: str | None = None) -> DataFrame:
@@ -237,7 +238,7 @@ def archived_model_scoring(spark: SparkSession, root: str, archive_root: str | N
     archive_root = archive_root or _folder(spark, "model_archive")
     try:
         fitted = store.load_model(spark, archive_root, version)
-    except Exception:
+    except FileNotFoundError:
         if version is not None:
             raise
         model_archive(spark, root, archive_root)

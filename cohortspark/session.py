@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +56,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The path of a folder that does not exist yet, in the application's checkpoint folder."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as compressed Parquet and read back, so that later steps read it and never redo it.
+
+    Unlike a checkpoint the result has no partitioning of its own.  A join then shuffles both of
+    its sides, which is what adaptive execution needs to split a very frequent key.
+    """
+    folder = new_folder(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def lasting_dir(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, shared by all applications that name it."""
+    return checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0]
+
+
 _REMEMBERED: dict[tuple, object] = {}
 
 

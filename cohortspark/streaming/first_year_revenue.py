@@ -17,10 +17,9 @@ finalised early.  Each micro-batch therefore:
    first-year balance gets a row with ``present`` false).  The current table
    is the latest row of each client, read with :func:`current_totals`.
 
-Nothing is overwritten or deleted.  Every append is keyed by batch id and
-skipped when that batch is already there, so a batch replayed after a stop
-adds nothing twice and the job resumes from its checkpoint without double
-counting.
+Nothing is overwritten or deleted.  Of each batch only one finished attempt
+counts, so a batch replayed after a stop or a crash in the middle of a write
+neither loses a row nor adds one twice.
 """
 
 from __future__ import annotations
@@ -32,27 +31,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortspark.operators import cohort as C
 from cohortspark.sources.tables import SCHEMAS
+from cohortspark.streaming.landing import append_batch, read_batches
 
-RESULT_COLUMNS = ["client_id", "balance_rows", "net_revenue", "revenue", "cost"]
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
-def _landing_append(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append the batch once: a replay of the same batch id finds its rows already there."""
-    spark = df.sparkSession
-    tagged = df.withColumn("_batch_id", F.lit(batch_id).cast("long"))
-    try:
-        done = spark.read.parquet(path).where(F.col("_batch_id") == batch_id).limit(1).count() > 0
-    except Exception:
-        done = False
-    if not done:
-        tagged.write.mode("append").parquet(path)
+RESULT_SCHEMA = T.StructType(
+    [T.StructField("client_id", T.LongType()), T.StructField("balance_rows", T.LongType())]
+    + [T.StructField(c, T.DecimalType(24, 2)) for c in ("net_revenue", "revenue", "cost")]
+    + [T.StructField("present", T.BooleanType())])
+RESULT_COLUMNS = RESULT_SCHEMA.fieldNames()[:-1]
 
 
 def client_totals(companies: DataFrame, shipments: DataFrame, balances: DataFrame, clients: DataFrame,
@@ -66,18 +51,15 @@ def client_totals(companies: DataFrame, shipments: DataFrame, balances: DataFram
 
 def _process(companies_path: str, state: str, result_path: str, start: str):
     ship_path, bal_path = f"{state}/shipments", f"{state}/balances"
-    batch_field = T.StructField("_batch_id", T.LongType(), True)
-    ship_schema = T.StructType([*SCHEMAS["shipments"].fields, batch_field])
-    bal_schema = T.StructType([*SCHEMAS["balances"].fields, batch_field])
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new_ships = batch.where(F.col("_kind") == "shipment").select("s.*")
         new_bals = batch.where(F.col("_kind") == "balance").select("b.*")
-        _landing_append(new_ships, ship_path, batch_id)
-        _landing_append(new_bals, bal_path, batch_id)
-        ships = _read_or_empty(spark, ship_path, ship_schema).drop("_batch_id")
-        bals = _read_or_empty(spark, bal_path, bal_schema).drop("_batch_id")
+        append_batch(new_ships, ship_path, batch_id)
+        append_batch(new_bals, bal_path, batch_id)
+        ships = read_batches(spark, ship_path, SCHEMAS["shipments"]).drop("_batch_id")
+        bals = read_batches(spark, bal_path, SCHEMAS["balances"]).drop("_batch_id")
         touched = new_ships.select("client_id").unionByName(
             new_bals.select("shipment_id").join(ships.select("shipment_id", "client_id"), "shipment_id")
             .select("client_id")).distinct()
@@ -86,14 +68,14 @@ def _process(companies_path: str, state: str, result_path: str, start: str):
         gone = touched.join(fresh.select("client_id"), "client_id", "left_anti").select(
             "client_id", *[F.lit(None).cast(fresh.schema[c].dataType).alias(c) for c in RESULT_COLUMNS[1:]],
             F.lit(False).alias("present"))
-        _landing_append(fresh.unionByName(gone), result_path, batch_id)
+        append_batch(fresh.unionByName(gone), result_path, batch_id)
 
     return run
 
 
 def current_totals(spark: SparkSession, result_path: str) -> DataFrame:
     """The upserted table: each client's latest row, clients without first-year billing left out."""
-    log = spark.read.parquet(result_path)
+    log = read_batches(spark, result_path, RESULT_SCHEMA)
     latest = log.groupBy("client_id").agg(F.max_by(F.struct(*RESULT_COLUMNS[1:], "present"), "_batch_id").alias("r"))
     return latest.where(F.col("r.present")).select("client_id", *[F.col(f"r.{c}").alias(c) for c in RESULT_COLUMNS[1:]])
 

@@ -1,13 +1,10 @@
 """Ingest customs import lines as a stream into a line table without repeats.
 
-Lines arrive in filing order, late filings included.  Exact repeats share
-(bill_id, line_no), so the stream drops duplicates on that key.  Without a
-watermark, the dedup state keeps every key ever seen, which is exact but grows
-with the table; with ``late_days`` set, keys older than that many days of filing
-time are evicted, which bounds the state and still drops every repeat filed
-within the window.  ``foreachBatch`` appends each batch's new keys after an
-anti-join against the table, so a batch replayed after a failure (same batch
-id, same rows) adds nothing twice.
+Lines arrive in filing order, late filings included, and are never too late.
+Exact repeats share (bill_id, line_no).  Each micro-batch drops its own repeats
+and appends only keys that the table does not hold yet, so the stream needs no
+state of its own, and a batch replayed after a failure adds just the lines that
+the first attempt did not get to write.
 """
 
 from __future__ import annotations
@@ -17,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortspark.sources.tables import SCHEMAS
+from cohortspark.streaming.landing import read_or_empty
 
 LINE_COLUMNS = ["bill_id", "line_no", "bill_number", "consignee", "port_of_unlading", "teu",
                 "estimated_value_usd", "commodity", "arrival_ts", "filed_ts"]
@@ -31,32 +29,21 @@ def read_import_lines_stream(spark: SparkSession, source: str, max_files: int |
     return reader.parquet(source)
 
 
-def deduplicated_lines(stream: DataFrame, late_days: int | None = None) -> DataFrame:
-    """Lines with exact repeats removed on (bill_id, line_no)."""
-    lines = stream.select(*LINE_COLUMNS)
-    if late_days is not None:
-        return lines.withWatermark("filed_ts", f"{late_days} days").dropDuplicatesWithinWatermark(KEY)
-    return lines.dropDuplicates(KEY)
-
-
 def _append_new(table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch.dropDuplicates(KEY)
-        try:
-            existing = spark.read.parquet(table_path).select(*KEY)
-            fresh = fresh.join(existing, KEY, "left_anti")
-        except Exception:
-            pass
+        existing = read_or_empty(spark, table_path, SCHEMAS["import_bills"]).select(*KEY)
+        fresh = fresh.join(existing, KEY, "left_anti")
         fresh.write.mode("append").parquet(table_path)
     return write
 
 
 def start_import_line_ingest(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                             late_days: int | None = None, max_files: int | None = None,
+                             max_files: int | None = None,
                              available_now: bool = True) -> StreamingQuery:
     """Start the ingest; with ``available_now`` it processes what has landed and stops."""
-    stream = deduplicated_lines(read_import_lines_stream(spark, source, max_files), late_days)
+    stream = read_import_lines_stream(spark, source, max_files).select(*LINE_COLUMNS)
     writer = stream.writeStream.foreachBatch(_append_new(table_path)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
