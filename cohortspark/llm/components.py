@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.llm.storage import written
 
 
+def starred(links: DataFrame) -> DataFrame:
+    """``links(a, b)`` with the same components, where a node's lower neighbours all link to the least of them.
+
+    Turns a group in which everything is linked to everything into one star.
+    """
+    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b")
+    hub = ordered.withColumn("hub", F.min("a").over(Window.partitionBy("b")))
+    return hub.select(F.col("hub").alias("a"), F.when(F.col("a") == F.col("hub"), F.col("b")).otherwise(F.col("a")).alias("b")).union(
+        hub.select("hub", "b")).distinct()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links(a, b)``; the component is its least node.
 
@@ -15,7 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     the reach of a label doubles and long chains end in few rounds.  Labels are written after
     each step; nothing but the number of changes reaches the driver.
     """
-    ends = written(links.select("a", "b").union(links.select("b", "a")), "links")
+    stars = written(starred(links), "links")
+    ends = stars.union(stars.select("b", "a"))
     labels = written(ends.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label")), "labels")
     while True:
         heard = ends.join(labels, ends.b == labels.node).select(F.col("a").alias("node"), "label", F.lit(None).cast("long").alias("before"))
