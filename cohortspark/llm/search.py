@@ -7,6 +7,7 @@ each share hold the best of all.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 
 import numpy as np
@@ -20,7 +21,7 @@ from cohortspark.llm.tokens import over_texts
 
 #: Queries whose terms are shared with the workers at a time; further ones take further passes.
 BLOCK_QUERIES = 50_000
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 
 class WordCounts:
@@ -93,22 +94,25 @@ def search_shares(documents: DataFrame, queries: list, mean_length: float, k: in
 
     def run(batches):
         words, asked = shared.value
-        counts, doc_ids, rows = WordCounts(), [], []
+        counts, doc_ids, terms, number, tf, lengths = WordCounts(), [], array("i"), array("i"), array("i"), array("i")
         for batch in batches:
             for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = counts(value.as_py())
-                length = found.total()
                 for term in filter(words.__contains__, found):
-                    rows.append((words[term], len(doc_ids), impact(found[term], length, mean_length)))
+                    terms.append(words[term])
+                    number.append(len(doc_ids))
+                    tf.append(found[term])
+                lengths.append(found.total())
                 doc_ids.append(doc_id)
-        if not rows:
+        if not terms:
             return
+        del counts
+        terms, number, tf, lengths = (np.frombuffer(a, np.int32) for a in (terms, number, tf, lengths))
         # Numbers follow the ids, so equal scores fall to the lower doc_id in every share.
         order = np.argsort(np.array(doc_ids), kind="stable")
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
-        terms, number, score = map(np.array, zip(*rows))
-        postings = build_postings(terms, place[number], score)
+        postings = build_postings(terms, place[number], impact(tf, lengths[number], mean_length))
         for at in range(0, len(asked), 1000):
             hits = [(q, doc_ids[order[d]], s) for q, terms in asked[at : at + 1000]
                     for s, d in search([(postings[t], w) for t, w in terms if t in postings], k)]
