@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortspark.llm.storage import new_folder, written
-from cohortspark.llm.tokens import token_ids
+from cohortspark.llm.tokens import token_ids, vocabulary_size
+from cohortspark.sources.lookups import checked_broadcast
 
 #: Ids between two bit offsets; a block's lanes are decoded side by side.
 LANE = 64
@@ -72,9 +73,9 @@ def canonical_codes(lengths: np.ndarray) -> np.ndarray:
     return codes
 
 
-def encode_block(doc_ids: list, ids: list[bytes], lengths: np.ndarray, codes: np.ndarray) -> bytes:
-    """The body of a block with these documents."""
-    values = np.frombuffer(b"".join(ids), "<u4")
+def encode_block(doc_ids: list, ids: list[bytes], lengths: np.ndarray, codes: np.ndarray, width: int = 4) -> bytes:
+    """The body of a block with these documents, whose ids have ``width`` bytes each."""
+    values = np.frombuffer(b"".join(ids), f"<u{width}")
     bits = lengths[values].astype(np.int64)
     start = np.cumsum(bits) - bits
     words = int(bits.sum() + 31) // 32
@@ -88,7 +89,7 @@ def encode_block(doc_ids: list, ids: list[bytes], lengths: np.ndarray, codes: np
     return b"".join([
         struct.pack("<4I", len(ids), len(values), words, 0),
         np.array([-1 if d is None else d for d in doc_ids], "<i8").tobytes(),
-        np.array([len(i) // 4 for i in ids], "<u4").tobytes(),
+        np.array([len(i) // width for i in ids], "<u4").tobytes(),
         start[::LANE].astype("<u4").tobytes(),
         packed[:words].astype("<u4").tobytes(),
     ])
@@ -143,14 +144,14 @@ def entries(content: bytes, check: bool = True):
         at += 8 + size + 1
 
 
-def id_counts(ids: DataFrame) -> np.ndarray:
+def id_counts(ids: DataFrame, width: int = 4) -> np.ndarray:
     """How often each id occurs in all rows: one partial row per id and task, at most a vocabulary on the driver."""
 
     def count(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
             for value in batch.column(0):
-                found = np.bincount(np.frombuffer(value.as_buffer(), "<u4"))
+                found = np.bincount(np.frombuffer(value.as_buffer(), f"<u{width}"))
                 if len(found) > len(total):
                     total, found = found, total
                 total[: len(found)] += found
@@ -169,8 +170,9 @@ def write_id_files(documents: DataFrame, tokenizer: str, folder: str, end_id: in
 
     A null text counts as empty; a null doc_id is stored as -1 and comes first.
     """
-    ids = written(token_ids(documents, tokenizer, end_id), "token-ids")
-    lengths = code_lengths(id_counts(ids))
+    width = 2 if max(vocabulary_size(tokenizer), end_id + 1) <= 1 << 16 else 4  # halves what is written and shuffled
+    ids = written(token_ids(documents, tokenizer, end_id, width), "token-ids")
+    lengths = code_lengths(id_counts(ids, width))
     table = entry(zlib.compress(lengths.tobytes()))
 
     def encode(batches):
@@ -180,12 +182,12 @@ def write_id_files(documents: DataFrame, tokenizer: str, folder: str, end_id: in
             for doc_id, value in zip(batch.column(0), batch.column(1)):
                 doc_ids.append(doc_id.as_py())
                 held.append(value.as_py())
-                size += len(held[-1]) // 4
+                size += len(held[-1]) // width
                 if size >= BLOCK_IDS:
-                    yield pa.RecordBatch.from_arrays([pa.array([*first, entry(encode_block(doc_ids, held, lengths, codes))], pa.binary())], ["entry"])
+                    yield pa.RecordBatch.from_arrays([pa.array([*first, entry(encode_block(doc_ids, held, lengths, codes, width))], pa.binary())], ["entry"])
                     doc_ids, held, size, first = [], [], 0, []
         if held:
-            yield pa.RecordBatch.from_arrays([pa.array([*first, entry(encode_block(doc_ids, held, lengths, codes))], pa.binary())], ["entry"])
+            yield pa.RecordBatch.from_arrays([pa.array([*first, entry(encode_block(doc_ids, held, lengths, codes, width))], pa.binary())], ["entry"])
 
     ordered = ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
     ordered.mapInArrow(encode, "entry binary").select(F.col("entry").cast("string")).write.text(folder)
@@ -223,7 +225,7 @@ def read_id_files(spark: SparkSession, folder: str) -> DataFrame:
     starts = files.mapInArrow(sizes, "path string, total long").select(
         "path", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("file_start"))
     documents = files.mapInArrow(decode, "path string, doc_id long, before long, n_tokens long, ids binary")
-    return documents.join(starts, "path").select(
+    return documents.join(checked_broadcast(written(starts, "file-starts")), "path").select(
         "doc_id", (F.col("file_start") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 

@@ -12,6 +12,7 @@ import re
 import struct
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 REMEMBERED_PIECES = 800_000
 #: Longer pieces are rare and are encoded each time.
 LONGEST_REMEMBERED = 80
+#: Words without punctuation that a worker remembers besides; they only help with new pieces.
+REMEMBERED_PARTS = 200_000
 #: Bytes of text that are encoded together.
 BATCH_BYTES = 4 << 20
 
@@ -38,6 +41,11 @@ def encoder(kind: type, path: str):
     return _ENCODERS[kind, path]
 
 
+def forget_pieces() -> None:
+    """Drop the encoders of earlier jobs; Spark's Python workers outlive a job, and so would their memory."""
+    _ENCODERS.clear()
+
+
 def _load(path: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
     from tokenizers import Tokenizer
@@ -48,6 +56,11 @@ def _load(path: str):
     return tokenizer
 
 
+def vocabulary_size(path: str) -> int:
+    """One more than the largest id of a tokenizer, added tokens included."""
+    return max(_load(path).get_vocab(with_added_tokens=True).values()) + 1
+
+
 def _byte_characters() -> dict[int, str]:
     """The visible character that byte-level vocabularies write for each byte.
 
@@ -90,7 +103,7 @@ class _PieceEncoder:
 
     def ids(self, pieces: list[str]) -> list[list[int]]:
         """The ids of each piece, without any that the tokenizer adds around a text."""
-        if len(self.parts) > REMEMBERED_PIECES:
+        if len(self.parts) > REMEMBERED_PARTS:
             self.parts.clear()
         out: list = [None] * len(pieces)
         hard = []
@@ -213,8 +226,8 @@ def token_counts(documents: DataFrame, tokenizer: str) -> DataFrame:
     return over_texts(documents, rows, "doc_id long, n_bytes long, n_tokens long")
 
 
-def token_ids(documents: DataFrame, tokenizer: str, end_id: int | None = 1) -> DataFrame:
-    """``doc_id, ids`` of every whole text, ids as little-endian unsigned 32-bit integers.
+def token_ids(documents: DataFrame, tokenizer: str, end_id: int | None = 1, width: int = 4) -> DataFrame:
+    """``doc_id, ids`` of every whole text, ids as little-endian unsigned integers of ``width`` bytes.
 
     ``end_id`` closes each document, also one without text.  Repeated rows each get a row.
     """
@@ -222,6 +235,8 @@ def token_ids(documents: DataFrame, tokenizer: str, end_id: int | None = 1) -> D
 
     def rows(ids, texts):
         encoded = [found + end for found in encoder(WordIds, tokenizer).encode(texts)]
+        if width != 4:
+            encoded = [np.frombuffer(found, "<u4").astype(f"<u{width}").tobytes() for found in encoded]
         return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(encoded, pa.binary())], ["doc_id", "ids"])
 
     return over_texts(documents, rows, "doc_id long, ids binary")
