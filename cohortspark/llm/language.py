@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.storage import written
-from cohortspark.llm.tokens import over_texts
+from cohortspark.llm.tokens import forget_pieces, over_texts
 
 BUCKETS = 1 << 16
 LONGEST_GRAM = 4
@@ -26,7 +26,7 @@ UNKNOWN = "und"
 #: examples, the whole text and a few words of it, so that short texts are known as well.  They
 #: are counted in the tasks; the driver gets at most BUCKETS counts for each.
 TRAINING_DOCUMENTS = 2000
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 
 
 def word_buckets(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -206,10 +206,14 @@ def only_accepted(documents: DataFrame, model: LanguageModel | None) -> DataFram
 
     def keep(batches):
         held = shared.value
+        forget_pieces()
         for batch in batches:
             for at in range(0, batch.num_rows if held else 0, 500):
                 part = batch.slice(at, 500)
                 names, scores = held.predict([text or "" for text in part.column("text").to_pylist()])
                 yield part.filter(pa.array([name != UNKNOWN and score >= held.threshold for name, score in zip(names, scores)], pa.bool_()))
+        if held:
+            held.known.clear()
+            held.sums.clear()
 
     return documents.mapInArrow(keep, documents.schema)
