@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortspark.llm.storage import new_folder, written
+from cohortspark.session import new_folder, written
 from cohortspark.llm.tokens import token_ids, vocabulary_size
 from cohortspark.sources.lookups import checked_broadcast
 

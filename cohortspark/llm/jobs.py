@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.llm import decontaminate, id_files, language, main_text, packing, search, simhash, tokens, warc
-from cohortspark.llm.storage import new_folder
+from cohortspark.session import new_folder
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:

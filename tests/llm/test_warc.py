@@ -1,7 +1,7 @@
 import gzip
 
 from cohortspark.llm import warc
-from cohortspark.llm.storage import new_folder
+from cohortspark.session import new_folder
 
 PAGES = [(1, "http://a/é ?x\n", "<p>one</p>"), (2, None, None), (3, "http://b", ""), (4, "u", "tail\r\n\r\nWARC/1.1\r\nWARC-Type: x\r\n\r\n"), (5, "u", "<p>one</p>"), (6, "u", "ü" * 9000), (7, "u", "<p>one</p>")]
 
