@@ -22,7 +22,7 @@ REMEMBERED_PIECES = 800_000
 #: Longer pieces are rare and are encoded each time.
 LONGEST_REMEMBERED = 80
 #: Words without punctuation that a worker remembers besides; they only help with new pieces.
-REMEMBERED_PARTS = 200_000
+REMEMBERED_PARTS = 800_000
 #: Bytes of text that are encoded together.
 BATCH_BYTES = 4 << 20
 
