@@ -27,6 +27,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortspark.session import written
+from cohortspark.sources.lookups import checked_broadcast
+
 DEFAULT_ACCURACY = 10_000
 DEFAULT_GRID = 1_000
 
@@ -83,7 +86,8 @@ def order_statistics(
     small = F.col("n") < 4 * accuracy
     tg = tg.withColumn("lo", F.when(small, F.col("_min")).otherwise(F.element_at("_g", lo_idx + 1))).withColumn(
         "hi", F.when(small | (hi_idx >= grid), F.col("_max")).otherwise(F.element_at("_g", hi_idx + 1))).drop("_g")
-    # One row per (group, rank): adaptive execution broadcasts it once its real size is known.
+    # One row per (group, rank), written so that its size is known and the first pass runs only once.
+    tg = checked_broadcast(written(tg, "brackets"))
     brackets = tg.select(*[F.col(a).alias(f"b{a}") for a in kn], F.col("i").alias("bi"), "lo", "hi")
     joined = base.join(brackets, [F.col(a).eqNullSafe(F.col(f"b{a}")) for a in kn])
     inside = F.col("_v") >= F.col("lo")

@@ -38,3 +38,18 @@ def test_exact_quantiles_without_keys(spark):
     df = spark.createDataFrame([(x,) for x in xs] + [(None,)], "v double")
     r = exact_quantiles(df, [], "v", [0.25, 0.5, 0.75]).collect()[0]
     assert (r.q0, r.q1, r.q2, r.row_count) == (1.75, 2.5, 4.75, 4)
+
+
+def test_quantiles_read_a_large_table_once_more_without_a_product(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = spark.range(60_000).selectExpr("id % 4 as g", "cast(id as double) as v")
+        for keys in ([], ["g"]):
+            found = exact_quantiles(df, keys, "v", [0.5])
+            assert found.count() == (4 if keys else 1)
+            plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+            assert "CartesianProduct" not in plan
+            assert plan.count(" Range (") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
