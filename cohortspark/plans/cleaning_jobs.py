@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,9 +133,13 @@ def modelling_table(t: SourceTables, as_of: str = K.AS_OF) -> DataFrame:
     return K.clean_cohort(checkpointed_cohort(t), lookups_of(t), as_of)
 
 
-def clean_modelling_table(spark: SparkSession, root: str, as_of: str = K.AS_OF) -> DataFrame:
-    """The modelling table: one row per mature, trimmed cohort client with encoded features."""
-    return modelling_table(SourceTables(spark, root), as_of)
+def clean_modelling_table(spark: SparkSession, root: str, as_of: str = K.AS_OF,
+                          csv_lookups: Mapping[str, str] | None = None) -> DataFrame:
+    """The modelling table: one row per mature, trimmed cohort client with encoded features.
+
+    ``csv_lookups`` names headed CSV files to read instead of the lookup tables of the same name.
+    """
+    return modelling_table(SourceTables(spark, root, csv_lookups), as_of)
 
 
 def cleaning_stage_counts(spark: SparkSession, root: str, as_of: str = K.AS_OF) -> DataFrame:

@@ -8,10 +8,14 @@ prune columns and push filters before any row is decoded.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortspark.sources.lookups import read_csv_lookup
+
 _S, _L, _I, _D, _B = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.BooleanType()
 _TS = T.TimestampNTZType()
 
@@ -68,18 +72,23 @@ class SourceTables:
 
     ``tables.shipments`` and ``tables["shipments"]`` both return the table read
     with its declared schema.  Nothing is scanned until an action runs.
+    ``csv_lookups`` names headed CSV files to read instead of the tables of the same name.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, csv_lookups: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = root
+        self.csv_lookups = dict(csv_lookups or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise KeyError(name)
+        if name in self.csv_lookups:
+            rows = read_csv_lookup(self.spark, self.csv_lookups[name])
+            return rows.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name]])
         return read_table(self.spark, self.root, name)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
+            return self[name]
         raise AttributeError(name)
