@@ -1,4 +1,8 @@
-"""An in-memory BM25 index of one shard, searched exactly with block-max WAND."""
+"""In-memory BM25 indexes, searched exactly with block-max WAND.
+
+:func:`search` moves cursors document by document and suits few, selective queries.
+:class:`Shard` weighs whole ranges of documents at once and suits many queries on one shard.
+"""
 
 from __future__ import annotations
 
@@ -103,3 +107,57 @@ def search(query: Iterable[tuple[Postings, float]], k: int | None = None, floor:
                         least = max(floor, found[0][0]) - ROUNDING
             advance(pivot, pivot + 1)
     return [(score, -n) for score, n in sorted(found, reverse=True)]
+
+
+def spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions of the ranges from ``starts`` to ``ends``, and which range each one is from."""
+    sizes = ends - starts
+    each = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(each)) + (starts - np.cumsum(sizes) + sizes)[each], each
+
+
+class Shard:
+    """Postings of numbered terms, cut where document numbers pass a multiple of BLOCK.
+
+    Blocks of all terms then cover the same documents.  The weighted sum of their maxima bounds what
+    any of these documents can score, for all blocks of a query in one step.
+    """
+
+    def __init__(self, terms: np.ndarray, ids: np.ndarray, impacts: np.ndarray, n_terms: int):
+        order = np.lexsort((ids, terms))
+        terms, self.ids, self.impacts = terms[order], ids[order], impacts[order]
+        block = self.ids // BLOCK
+        first = np.flatnonzero((np.diff(terms, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+        self.begins = np.append(first, len(order))
+        self.block = block[first]
+        self.best = np.maximum.reduceat(self.impacts, first) if len(first) else self.impacts
+        self.of_term = np.searchsorted(terms[first], np.arange(n_terms + 1))
+
+    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Scores and numbers of the ``k`` best documents, ties by the lower number.
+
+        Blocks are scored from the most promising on, until no other can reach the k-th best score.
+        """
+        runs, each = spans(self.of_term[terms], self.of_term[terms + 1])
+        weight, block = weights[each], self.block[runs]
+        bounds = np.bincount(block, weight * self.best[runs])
+        left = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
+        scores, ids, size = np.zeros(0), np.zeros(0, np.int64), 4
+        while len(left):
+            now, left = left[:size], left[size:]
+            slot = np.full(len(bounds), -1)
+            slot[now] = np.arange(len(now)) * BLOCK
+            live = np.flatnonzero(slot[block] >= 0)
+            at, each = spans(self.begins[runs[live]], self.begins[runs[live] + 1])
+            each = live[each]
+            found = np.bincount(slot[block[each]] + self.ids[at] % BLOCK, weight[each] * self.impacts[at])
+            hits = np.flatnonzero(found)
+            scores = np.append(scores, found[hits])
+            ids = np.append(ids, now[hits // BLOCK] * BLOCK + hits % BLOCK)
+            if len(scores) >= k:
+                least = np.partition(scores, -k)[-k]
+                scores, ids = scores[scores >= least], ids[scores >= least]
+                left = left[bounds[left] >= least - ROUNDING]
+            size *= 4
+        order = np.lexsort((ids, -scores))[:k]
+        return scores[order], ids[order]

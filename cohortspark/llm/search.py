@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from array import array
 from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortspark.llm.bm25 import bare_word, build_postings, idf, impact, search
+from cohortspark.llm.bm25 import Shard, bare_word, idf, impact
 from cohortspark.session import written
 from cohortspark.llm.tokens import over_texts
 
@@ -24,41 +25,49 @@ BLOCK_QUERIES = 50_000
 REMEMBERED_WORDS = 200_000
 
 
-class WordCounts:
-    """Counts the bare words of texts, cleaning each distinct word once."""
+class WordNumbers(dict):
+    """Numbers bare words from 1 on, the given terms first, and cleans each distinct word once."""
 
-    def __init__(self):
-        self.known: dict[str, str] = {}
+    def __init__(self, terms: Iterable[str] = ()):
+        self.terms = ["", *terms]
+        super().__init__(zip(self.terms, range(len(self.terms))))
 
-    def __call__(self, text: bytes) -> Counter:
-        raw = Counter(text.decode("utf-8", "replace").lower().split())
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        for word in raw:
-            if word not in self.known:
-                self.known[word] = bare_word(word)
-        out: Counter = Counter()
-        for word, n in raw.items():
-            if bare := self.known[word]:
-                out[bare] += n
-        return out
+    def __missing__(self, word: str) -> int:
+        bare = bare_word(word)
+        if bare == word:
+            self.terms.append(word)
+        self[word] = number = len(self.terms) - 1 if bare == word else self[bare]
+        return number
+
+    def of(self, text: bytes) -> np.ndarray:
+        """The numbers of a text's words in order; what has no letter or digit is no word."""
+        raw = text.decode("utf-8", "replace").lower().split()
+        numbers = np.fromiter(map(self.__getitem__, raw), np.int32, len(raw))
+        return numbers[numbers > 0]
 
 
 def corpus_statistics(documents: DataFrame) -> tuple[int, float, DataFrame]:
     """Number of documents, their mean length in words, and ``term, df`` over all of them."""
 
     def count(batches):
-        counts, df, documents, words = WordCounts(), Counter(), 0, 0
+        def rows():
+            # The empty term carries the number of documents and of all their words.
+            n = len(words.terms)
+            return pa.RecordBatch.from_arrays([pa.array(words.terms, pa.string()), pa.array(df[:n]), pa.array([length] + [None] * (n - 1), pa.int64())], ["term", "df", "words"])
+
+        words, df, length = WordNumbers(), np.zeros(1, np.int64), 0
         for batch in batches:
             for value in batch.column(0):
-                found = counts(value.as_py())
-                df.update(found.keys())
-                documents, words = documents + 1, words + found.total()
-            if len(df) > REMEMBERED_WORDS:
-                yield pa.RecordBatch.from_arrays([pa.array(df.keys(), pa.string()), pa.array(df.values(), pa.int64()), pa.nulls(len(df), pa.int64())], ["term", "df", "words"])
-                df.clear()
-        # The empty term carries the task's totals.
-        yield pa.RecordBatch.from_arrays([pa.array([*df, ""], pa.string()), pa.array([*df.values(), documents], pa.int64()), pa.array([None] * len(df) + [words], pa.int64())], ["term", "df", "words"])
+                found = words.of(value.as_py())
+                if len(df) < len(words.terms):
+                    df = np.append(df, np.zeros(len(words.terms), np.int64))
+                df[np.unique(found)] += 1
+                df[0] += 1
+                length += len(found)
+            if len(words.terms) > REMEMBERED_WORDS:
+                yield rows()
+                words, df, length = WordNumbers(), np.zeros(1, np.int64), 0
+        yield rows()
 
     texts = documents.select(F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     totals = written(texts.mapInArrow(count, "term string, df long, words long").groupBy("term").agg(F.sum("df").alias("df"), F.sum("words").alias("words")), "terms")
@@ -75,8 +84,8 @@ def text_queries(documents: DataFrame, df: DataFrame, n: int, terms: int) -> Dat
     """
 
     def rows(ids, texts):
-        counts = WordCounts()
-        found = [(i, t, tf) for i, text in zip(ids, texts) for t, tf in counts(text).items()]
+        words = WordNumbers()
+        found = [(i, words.terms[n], tf) for i, text in zip(ids, texts) for n, tf in Counter(words.of(text).tolist()).items()]
         columns = zip(*found) if found else [[]] * 3
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.string(), pa.int64()))], ["query_id", "term", "tf"])
 
@@ -86,40 +95,45 @@ def text_queries(documents: DataFrame, df: DataFrame, n: int, terms: int) -> Dat
     return counted.select("query_id", "term", weight.alias("weight"), F.row_number().over(best).alias("place")).where(F.col("place") <= terms).drop("place")
 
 
-def search_shares(documents: DataFrame, queries: list, mean_length: float, k: int) -> DataFrame:
-    """``query_id, doc_id, score``: the ``k`` best documents of each task's share for each (query_id, terms, weights)."""
-    words: dict[str, int] = {}
-    asked = [(q, [(words.setdefault(t, len(words)), w) for t, w in zip(terms, weights)]) for q, terms, weights in queries]
-    shared = documents.sparkSession.sparkContext.broadcast((words, asked))
+def search_shares(documents: DataFrame, queries: pa.Table, mean_length: float, k: int) -> DataFrame:
+    """``query_id, doc_id, score``: the ``k`` best documents of each task's share for each query_id, term, weight of ``queries``."""
+    queries = queries.sort_by([("query_id", "ascending"), ("term", "ascending")])
+    query_ids, begins = np.unique(queries["query_id"].to_numpy(), return_index=True)
+    coded = queries["term"].combine_chunks().dictionary_encode()
+    asked = coded.indices.to_numpy() + 1, queries["weight"].to_numpy(), query_ids, np.append(begins, len(queries))
+    shared = documents.sparkSession.sparkContext.broadcast((coded.dictionary.to_pylist(), *asked))
 
     def run(batches):
-        words, asked = shared.value
-        counts, doc_ids, terms, number, tf, lengths = WordCounts(), [], array("i"), array("i"), array("i"), array("i")
+        vocabulary, asked, weights, query_ids, begins = shared.value
+        words, doc_ids, terms, tf, held, lengths = WordNumbers(vocabulary), [], array("i"), array("i"), array("i"), array("i")
         for batch in batches:
             for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = counts(value.as_py())
-                for term in filter(words.__contains__, found):
-                    terms.append(words[term])
-                    number.append(len(doc_ids))
-                    tf.append(found[term])
-                lengths.append(found.total())
+                found = words.of(value.as_py())
+                mine, times = np.unique(found[found <= len(vocabulary)], return_counts=True)
+                terms.frombytes(mine.tobytes())
+                tf.frombytes(times.astype(np.int32).tobytes())
+                held.append(len(mine))
+                lengths.append(len(found))
                 doc_ids.append(doc_id)
+            if len(words) > len(vocabulary) + REMEMBERED_WORDS:
+                words = WordNumbers(vocabulary)
+        del words
         if not terms:
             return
-        del counts
-        terms, number, tf, lengths = (np.frombuffer(a, np.int32) for a in (terms, number, tf, lengths))
+        terms, tf, held, lengths = (np.frombuffer(a, np.int32) for a in (terms, tf, held, lengths))
         # Numbers follow the ids, so equal scores fall to the lower doc_id in every share.
-        order = np.argsort(np.array(doc_ids), kind="stable")
+        doc_ids = np.array(doc_ids)
+        order = np.argsort(doc_ids, kind="stable")
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
-        postings = build_postings(terms, place[number], impact(tf, lengths[number], mean_length))
-        for at in range(0, len(asked), 1000):
-            hits = [(q, doc_ids[order[d]], s) for q, terms in asked[at : at + 1000]
-                    for s, d in search([(postings[t], w) for t, w in terms if t in postings], k)]
-            columns = zip(*hits) if hits else [[]] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "doc_id", "score"])
-
-    texts = documents.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+        shard = Shard(terms, np.repeat(place, held), impact(tf, np.repeat(lengths, held), mean_length), len(vocabulary) + 1)
+        for at in range(0, len(query_ids), 1000):
+            hits = [shard.search(asked[a:b], weights[a:b], k) for a, b in zip(begins[at : at + 1000], begins[at + 1 : at + 1001])]
+            found = np.repeat(query_ids[at : at + 1000], [len(scores) for scores, _ in hits])
+            scores, places = (np.concatenate(c) for c in zip(*hits))
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(doc_ids[order[places]]), pa.array(scores)], ["query_id", "doc_id", "score"])
+
+    texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     return texts.mapInArrow(run, "query_id long, doc_id long, score double")
 
 
@@ -131,13 +145,12 @@ def top_documents(documents: DataFrame, is_query: Column, k: int = 10, terms: in
     """
     n, mean_length, df = corpus_statistics(documents)
     asking = documents.where(is_query & F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"])
-    queries = written(text_queries(asking, df, n, terms).groupBy("query_id").agg(
-        F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("terms")).select("query_id", "terms.term", "terms.weight"), "queries")
-    blocks = -(-queries.count() // block_queries) or 1
+    queries = written(text_queries(asking, df, n, terms), "queries")
+    blocks = -(-queries.select("query_id").distinct().count() // block_queries) or 1
     shares = None
     for block in range(blocks):
-        mine = queries.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).collect()  # about block_queries rows
-        found = search_shares(documents, sorted(map(tuple, mine)), mean_length, k + 1)
+        mine = queries.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).toArrow()  # about block_queries * terms rows
+        found = search_shares(documents, mine, mean_length, k + 1)
         shares = found if shares is None else shares.unionByName(found)
     rank = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return shares.where("query_id != doc_id").withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")

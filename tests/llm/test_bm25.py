@@ -24,6 +24,11 @@ def test_pruned_search_equals_scoring_everything(seed):
             got = bm25.search([(postings[t], w) for t, w in query], k, floor)
             assert np.allclose([s for s, _ in got], [s for s, _ in expected])
             assert np.allclose([scores[d] for _, d in got], [s for s, _ in got])
+        shard = bm25.Shard(*map(np.array, zip(*rows)), 12)
+        for k in (1, 7, 2000):
+            found, ids = shard.search(*map(np.array, zip(*query)), k)
+            assert np.allclose(found, [-s for s, _ in best[:k]])
+            assert np.allclose([scores[d] for d in ids.tolist()], found)
 
 
 ITEMS = [(1, "What rises in the east every single morning without fail?", "The sun"), (2, "Name the longest river that crosses seven countries", None), (3, None, None), (4, "one two", "")]
