@@ -133,15 +133,15 @@ class Shard:
         self.best = np.maximum.reduceat(self.impacts, first) if len(first) else self.impacts
         self.of_term = np.searchsorted(terms[first], np.arange(n_terms + 1))
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Scores and numbers of the ``k`` best documents, ties by the lower number.
+    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, floor: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Scores and numbers of the ``k`` best documents of at least ``floor``, ties by the lower number.
 
         Blocks are scored from the most promising on, until no other can reach the k-th best score.
         """
         runs, each = spans(self.of_term[terms], self.of_term[terms + 1])
         weight, block = weights[each], self.block[runs]
         bounds = np.bincount(block, weight * self.best[runs])
-        left = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
+        left = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds > max(floor - ROUNDING, 0))]
         scores, ids, size = np.zeros(0), np.zeros(0, np.int64), 4
         while len(left):
             now, left = left[:size], left[size:]
@@ -151,7 +151,7 @@ class Shard:
             at, each = spans(self.begins[runs[live]], self.begins[runs[live] + 1])
             each = live[each]
             found = np.bincount(slot[block[each]] + self.ids[at] % BLOCK, weight[each] * self.impacts[at])
-            hits = np.flatnonzero(found)
+            hits = np.flatnonzero(found > max(floor - ROUNDING, 0))
             scores = np.append(scores, found[hits])
             ids = np.append(ids, now[hits // BLOCK] * BLOCK + hits % BLOCK)
             if len(scores) >= k:

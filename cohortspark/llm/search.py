@@ -7,6 +7,7 @@ each share hold the best of all.
 
 from __future__ import annotations
 
+import math
 from array import array
 from collections import Counter
 from collections.abc import Iterable
@@ -23,6 +24,10 @@ from cohortspark.llm.tokens import over_texts
 #: Queries whose terms are shared with the workers at a time; further ones take further passes.
 BLOCK_QUERIES = 50_000
 REMEMBERED_WORDS = 200_000
+#: Words that a task's share of the documents should hold at least.
+SHARE_WORDS = 2_000_000
+#: Each pass over the documents searches so many times more of them than all passes before it.
+WIDER = 8
 
 
 class WordNumbers(dict):
@@ -95,16 +100,20 @@ def text_queries(documents: DataFrame, df: DataFrame, n: int, terms: int) -> Dat
     return counted.select("query_id", "term", weight.alias("weight"), F.row_number().over(best).alias("place")).where(F.col("place") <= terms).drop("place")
 
 
-def search_shares(documents: DataFrame, queries: pa.Table, mean_length: float, k: int) -> DataFrame:
-    """``query_id, doc_id, score``: the ``k`` best documents of each task's share for each query_id, term, weight of ``queries``."""
+def search_shares(documents: DataFrame, queries: pa.Table, floors: dict[int, float], mean_length: float, k: int) -> DataFrame:
+    """``query_id, doc_id, score``: the ``k`` best documents of each task's share for each query_id, term, weight of ``queries``.
+
+    Documents that score less than the query's floor, if it has one, are left out.
+    """
     queries = queries.sort_by([("query_id", "ascending"), ("term", "ascending")])
     query_ids, begins = np.unique(queries["query_id"].to_numpy(), return_index=True)
     coded = queries["term"].combine_chunks().dictionary_encode()
     asked = coded.indices.to_numpy() + 1, queries["weight"].to_numpy(), query_ids, np.append(begins, len(queries))
-    shared = documents.sparkSession.sparkContext.broadcast((coded.dictionary.to_pylist(), *asked))
+    least = [floors.get(q, 0.0) for q in query_ids.tolist()]
+    shared = documents.sparkSession.sparkContext.broadcast((coded.dictionary.to_pylist(), *asked, least))
 
     def run(batches):
-        vocabulary, asked, weights, query_ids, begins = shared.value
+        vocabulary, asked, weights, query_ids, begins, least = shared.value
         words, doc_ids, terms, tf, held, lengths = WordNumbers(vocabulary), [], array("i"), array("i"), array("i"), array("i")
         for batch in batches:
             for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -128,7 +137,8 @@ def search_shares(documents: DataFrame, queries: pa.Table, mean_length: float, k
         place[order] = np.arange(len(order))
         shard = Shard(terms, np.repeat(place, held), impact(tf, np.repeat(lengths, held), mean_length), len(vocabulary) + 1)
         for at in range(0, len(query_ids), 1000):
-            hits = [shard.search(asked[a:b], weights[a:b], k) for a, b in zip(begins[at : at + 1000], begins[at + 1 : at + 1001])]
+            some = zip(begins[at : at + 1000], begins[at + 1 : at + 1001], least[at : at + 1000])
+            hits = [shard.search(asked[a:b], weights[a:b], k, floor) for a, b, floor in some]
             found = np.repeat(query_ids[at : at + 1000], [len(scores) for scores, _ in hits])
             scores, places = (np.concatenate(c) for c in zip(*hits))
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(doc_ids[order[places]]), pa.array(scores)], ["query_id", "doc_id", "score"])
@@ -137,20 +147,42 @@ def search_shares(documents: DataFrame, queries: pa.Table, mean_length: float, k
     return texts.mapInArrow(run, "query_id long, doc_id long, score double")
 
 
-def top_documents(documents: DataFrame, is_query: Column, k: int = 10, terms: int = 32, block_queries: int = BLOCK_QUERIES) -> DataFrame:
+def best_ranked(hits: DataFrame) -> DataFrame:
+    return hits.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")))
+
+
+def top_documents(documents: DataFrame, is_query: Column, k: int = 10, terms: int = 32, block_queries: int = BLOCK_QUERIES,
+                  share_words: int = SHARE_WORDS) -> DataFrame:
     """``query_id, rank, doc_id, score``: the ``k`` best other documents for each document where ``is_query``.
 
     Scores are BM25 over the query's ``terms`` most telling terms; equal scores rank by doc_id.
     Documents without a word find nothing and are not found.
+
+    Every share could return ``k`` documents for every query, which for many shares is far more than
+    is wanted.  So a small part of the documents is searched first, then ever larger ones, and what
+    scores less than the k-th best so far is not returned.
     """
     n, mean_length, df = corpus_statistics(documents)
     asking = documents.where(is_query & F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"])
     queries = written(text_queries(asking, df, n, terms), "queries")
     blocks = -(-queries.select("query_id").distinct().count() // block_queries) or 1
-    shares = None
+    shares = n * mean_length / share_words
+    passes = int(math.log(max(shares, 1), WIDER))
+    bins = WIDER**passes
+    found = None
     for block in range(blocks):
         mine = queries.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).toArrow()  # about block_queries * terms rows
-        found = search_shares(documents, mine, mean_length, k + 1)
-        shares = found if shares is None else shares.unionByName(found)
-    rank = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return shares.where("query_id != doc_id").withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+        hits, floors, done = None, {}, 0
+        for upto in (WIDER**n for n in range(passes + 1)):
+            part = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(bins)).between(done, upto - 1)) if passes else documents
+            part = part.coalesce(math.ceil(shares * (upto - done) / bins) or 1)
+            new = search_shares(part, mine, floors, mean_length, k + 1)
+            if upto < bins:
+                new = written(new, "hits")
+            hits = new if hits is None else hits.unionByName(new)
+            if upto < bins:
+                last = best_ranked(hits).where(F.col("rank") == k + 1).select("query_id", "score").toArrow()  # one row per query
+                floors = dict(zip(*(c.to_pylist() for c in last.columns)))
+            done = upto
+        found = hits if found is None else found.unionByName(hits)
+    return best_ranked(found.where("query_id != doc_id")).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")

@@ -29,6 +29,8 @@ def test_pruned_search_equals_scoring_everything(seed):
             found, ids = shard.search(*map(np.array, zip(*query)), k)
             assert np.allclose(found, [-s for s, _ in best[:k]])
             assert np.allclose([scores[d] for d in ids.tolist()], found)
+        floor = -best[5][0]
+        assert np.allclose(shard.search(*map(np.array, zip(*query)), 2000, floor)[0], [-s for s, _ in best if -s >= floor])
 
 
 ITEMS = [(1, "What rises in the east every single morning without fail?", "The sun"), (2, "Name the longest river that crosses seven countries", None), (3, None, None), (4, "one two", "")]
@@ -48,7 +50,8 @@ def test_documents_that_hold_items_are_found(spark):
     assert decontaminate.contaminated(documents.limit(0), items).count() == 0
 
 
-def test_search_finds_the_best_of_all_documents(spark):
+@pytest.mark.parametrize("share_words", [20, search.SHARE_WORDS])
+def test_search_finds_the_best_of_all_documents(spark, share_words):
     pick = random.Random(3)
     texts = [" ".join(f"w{int(pick.paretovariate(0.6)) % 300}" for _ in range(pick.randint(0, 60))) for _ in range(120)]
     rows = [(i, t) for i, t in enumerate(texts)] + [(200, None), (201, texts[0]), (202, texts[0])]
@@ -57,7 +60,7 @@ def test_search_finds_the_best_of_all_documents(spark):
     n, mean = len(rows), sum(map(len, split.values())) / len(rows)
     df = {t: sum(t in w for w in split.values()) for w in split.values() for t in w}
     got = {}
-    for r in search.top_documents(documents, documents.doc_id % 20 == 0, k=4, terms=8, block_queries=3).collect():
+    for r in search.top_documents(documents, documents.doc_id % 20 == 0, k=4, terms=8, block_queries=3, share_words=share_words).collect():
         got.setdefault(r.query_id, []).append((r.rank, r.doc_id, r.score))
     for q in [i for i in split if i % 20 == 0]:
         weight = {t: float(bm25.idf(n, df[t])) for t in set(split[q]) if df[t] > 1}
