@@ -150,11 +150,10 @@ def id_counts(ids: DataFrame, width: int = 4) -> np.ndarray:
     def count(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for value in batch.column(0):
-                found = np.bincount(np.frombuffer(value.as_buffer(), f"<u{width}"))
-                if len(found) > len(total):
-                    total, found = found, total
-                total[: len(found)] += found
+            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), f"<u{width}"))
+            if len(found) > len(total):
+                total, found = found, total
+            total[: len(found)] += found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 

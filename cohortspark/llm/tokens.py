@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -95,30 +95,30 @@ class _PieceEncoder:
     def _part(self, part: str) -> tuple[int, ...]:
         ids = self.parts.get(part)
         if ids is None:
-            text = part.encode().decode("latin-1").translate(self.characters)
+            text = part if part.isascii() and " " not in part else part.encode().decode("latin-1").translate(self.characters)
             ids = tuple([token.id for token in self.model.tokenize(text)])
             if len(part) <= LONGEST_REMEMBERED:
                 self.parts[part] = ids
         return ids
 
-    def ids(self, pieces: list[str]) -> list[list[int]]:
+    def ids(self, pieces: list[str]) -> list[Sequence[int]]:
         """The ids of each piece, without any that the tokenizer adds around a text."""
         if len(self.parts) > REMEMBERED_PARTS:
             self.parts.clear()
         out: list = [None] * len(pieces)
         hard = []
         for n, piece in enumerate(pieces):
-            try:
-                piece.encode("latin-1")
-                plain = piece.isprintable() and not self.special(piece)
-            except UnicodeEncodeError:
-                plain = False
-            if plain:
-                out[n] = [i for part in self.split(piece.lower() if self.lower else piece) for i in self._part(part)]
-            else:
+            if not piece.isprintable() or not piece.isascii() and max(piece) > "\xff" or self.special(piece):
                 hard.append(n)
-        for n, found in zip(hard, self.tokenizer.encode_batch_fast([pieces[n] for n in hard], add_special_tokens=False)):
-            out[n] = found.ids
+                continue
+            piece = piece.lower() if self.lower else piece
+            if piece.isascii() and piece.isalpha():
+                out[n] = self._part(piece)
+            else:
+                out[n] = [i for part in self.split(piece) for i in self._part(part)]
+        if hard:
+            for n, found in zip(hard, self.tokenizer.encode_batch_fast([pieces[n] for n in hard], add_special_tokens=False)):
+                out[n] = found.ids
         return out
 
 
@@ -129,22 +129,27 @@ class WordIds(_PieceEncoder):
 
     def __init__(self, path: str):
         super().__init__(path, r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-        self.known: dict[bytes, bytes] = {}
+        self.known = KnownWords(self.ids)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Per UTF-8 text, its ids as little-endian unsigned 32-bit integers."""
-        words = [text.split() for text in texts]
-        known = self.known
-        if len(known) > REMEMBERED_PIECES:
-            known.clear()
-        new = [word for word in set().union(*words) if word not in known]
-        for word, ids in zip(new, self.ids([w.decode("utf-8", "replace") for w in new])):
-            known[word] = struct.pack(f"<{len(ids)}I", *ids)
-        out = [b"".join(map(known.__getitem__, w)) for w in words]
-        for word in new:
-            if len(word) > LONGEST_REMEMBERED:
-                del known[word]
-        return out
+        if len(self.known) > REMEMBERED_PIECES:
+            self.known.clear()
+        return [b"".join(map(self.known.__getitem__, text.split())) for text in texts]
+
+
+class KnownWords(dict):
+    """The packed ids of words; a word is encoded when it is first asked for."""
+
+    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]]):
+        self.encode = encode
+
+    def __missing__(self, word: bytes) -> bytes:
+        (ids,) = self.encode([word.decode("utf-8", "replace")])
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = packed
+        return packed
 
 
 class PieceCounts(_PieceEncoder):
