@@ -108,23 +108,26 @@ def _linear_design(pre: Preprocessor, rows: DataFrame, label: str) -> DataFrame:
     """Rows with both value transforms side by side, degree-2 interactions, the label and its log."""
     d = pre.with_options(func="identity", degree=2).transform(rows, keep=[ROW_ID, "fold", label])
     if pre.has_function_feature():
-        d = d.withColumn(SQRT_FEATURE, F.when(F.col(FUNCTION_FEATURE) >= 0, F.sqrt(F.col(FUNCTION_FEATURE))))
-    # Non-positive labels get a placeholder log and are kept apart by ``_pos`` in the sums.
+        # Negative values get a placeholder root and are kept apart by ``_root`` in the sums.
+        has_root = F.coalesce(F.col(FUNCTION_FEATURE) >= 0, F.lit(False))
+        d = d.withColumn("_root", has_root).withColumn(
+            SQRT_FEATURE, F.when(has_root, F.sqrt(F.col(FUNCTION_FEATURE))).otherwise(F.lit(0.0)))
+    else:
+        d = d.withColumn("_root", F.lit(True))
+    # Likewise for the log of non-positive labels and ``_pos``.
     positive = F.col(label) > 0
     return d.withColumn(LOG_LABEL, F.when(positive, F.log(F.col(label))).otherwise(F.lit(0.0))).withColumn(
         "_pos", F.coalesce(positive, F.lit(False)))
 
 
-def _grams(design: DataFrame, group_cols: list[str], columns: list[str]) -> tuple[dict, dict]:
-    """Cross products per group over all rows, and over rows with a positive label only."""
-    raw = L.cross_products(design, group_cols + ["_pos"], columns)
-    every: dict = {}
-    positive: dict = {}
-    for key, g in raw.items():
-        every[key[:-1]] = every.get(key[:-1], 0) + g
-        if key[-1]:
-            positive[key[:-1]] = g
-    return every, positive
+def _grams(design: DataFrame, group_cols: list[str], columns: list[str]) -> dict[tuple, np.ndarray]:
+    """(group..., log_target, func) -> cross products over the rows that such a candidate can use."""
+    out: dict = {}
+    for (*key, positive, has_root), g in L.cross_products(design, group_cols + ["_pos", "_root"], columns).items():
+        for log_target, func in itertools.product((False, True), ("identity", "sqrt")):
+            if (positive or not log_target) and (has_root or func == "identity"):
+                out[(*key, log_target, func)] = out.get((*key, log_target, func), 0) + g
+    return out
 
 
 def _score_log_candidates(design: DataFrame, label: str, fold: int, fits: list[tuple[int, list[str], float, np.ndarray]]
@@ -138,8 +141,9 @@ def _score_log_candidates(design: DataFrame, label: str, fold: int, fits: list[t
     for j, (_, cs, _, w) in enumerate(fits):
         for c, v in zip(cs, w):
             weights[pos[c], j] = v
+    any_value = np.array([SQRT_FEATURE not in cs for _, cs, _, _ in fits])
     role = F.when(F.col("fold") == fold, "test").otherwise("train")
-    rows = design.select(role.alias("role"), F.col(label).cast("double").alias("_y"),
+    rows = design.select(role.alias("role"), "_root", F.col(label).cast("double").alias("_y"),
                          *[F.col(c).alias(f"_c{i}") for i, c in enumerate(cols)]).dropna()
     names = [f"_c{i}" for i in range(len(cols))]
 
@@ -148,12 +152,13 @@ def _score_log_candidates(design: DataFrame, label: str, fold: int, fits: list[t
             if pdf.empty:
                 continue
             for r, part in pdf.groupby("role"):
-                y = part["_y"].to_numpy(dtype=float)
+                y = part["_y"].to_numpy(dtype=float)[:, None]
+                used = part["_root"].to_numpy(dtype=bool)[:, None] | any_value
                 with np.errstate(over="ignore", invalid="ignore"):
                     pred = np.exp(bias + part[names].to_numpy(dtype=float) @ weights)
-                    sse = ((y[:, None] - pred) ** 2).sum(axis=0)
-                yield pd.DataFrame({"role": r, "cid": ids, "sse": sse, "n": len(y), "sy": y.sum(),
-                                    "syy": (y * y).sum()})
+                    sse = np.where(used, (y - pred) ** 2, 0.0).sum(axis=0)
+                yield pd.DataFrame({"role": r, "cid": ids, "sse": sse, "n": used.sum(axis=0),
+                                    "sy": (used * y).sum(axis=0), "syy": (used * y * y).sum(axis=0)})
 
     agg = rows.mapInPandas(partial, "role string, cid long, sse double, n long, sy double, syy double").groupBy(
         "role", "cid").agg(F.sum("sse").alias("sse"), F.sum("n").alias("n"), F.sum("sy").alias("sy"),
@@ -216,14 +221,13 @@ def _fold_linear(pre: Preprocessor, rows: DataFrame, label: str, fold: int, cand
     cols, sets = _linear_layout(pre)
     design = _linear_design(pre, rows, label)
     role = F.when(F.col("fold") == fold, "test").otherwise("train")
-    grams, positive = _grams(design.withColumn("role", role), ["role"], cols + [label, LOG_LABEL])
+    grams = _grams(design.withColumn("role", role), ["role"], cols + [label, LOG_LABEL])
     gram_seconds = time.perf_counter() - t0
-    gtr, gte = grams.get(("train",)), grams.get(("test",))
-    gtr_pos = positive.get(("train",))
     y_idx, log_idx = len(cols), len(cols) + 1
     out, log_fits, log_times = [], [], {}
     for c in cands:
         t1 = time.perf_counter()
+        gtr, gte = (grams.get((role, False, c.func)) for role in ("train", "test"))
         if c.regressor == "mean":
             scores = []
             for g in (gtr, gte):
@@ -236,7 +240,7 @@ def _fold_linear(pre: Preprocessor, rows: DataFrame, label: str, fold: int, cand
         idx, names = sets[(c.func, c.degree)]
         if c.log_target:
             # Log-target fits use the rows with a positive label only.
-            b, w = L.solve(gtr_pos, idx, log_idx, c.alpha)
+            b, w = L.solve(grams[("train", True, c.func)], idx, log_idx, c.alpha)
             log_fits.append((c.candidate_id, names, b, w))
             log_times[c.candidate_id] = time.perf_counter() - t1
             continue
@@ -336,8 +340,7 @@ def refit(rows: DataFrame, label: str, c: Candidate, seed: int = 614) -> FittedC
     if c.regressor in ("linear", "ridge"):
         design = _linear_design(pre, rows.withColumn("fold", F.lit(0)), label)
         cols, sets = _linear_layout(pre)
-        every, positive = _grams(design, [], cols + [label, LOG_LABEL])
-        g = positive[()] if c.log_target else every[()]
+        g = _grams(design, [], cols + [label, LOG_LABEL])[(c.log_target, c.func)]
         idx, names = sets[(c.func, c.degree)]
         b, w = L.solve(g, idx, len(cols) + (1 if c.log_target else 0), c.alpha)
         names = [FUNCTION_FEATURE if n == SQRT_FEATURE else n for n in names]

@@ -129,3 +129,27 @@ def test_archive_round_trip_scores_the_same(spark, small_root):
     a = {r.client_id: r.prediction for r in fitted.predict(split).collect()}
     b = {r.client_id: r.prediction for r in loaded.predict(split).collect()}
     assert a.keys() == b.keys() and all(math.isclose(a[k], b[k], rel_tol=1e-12) for k in a)
+
+
+def test_a_negative_value_is_left_out_only_where_its_root_is_taken(spark, small_root):
+    train = J.training_split(spark, small_root).where(~F.col("is_test"))
+    first, n = train.agg(F.min("client_id"), F.count("*")).first()
+    value = F.when(F.col("client_id") == first, F.lit(-1)).otherwise(F.col("prior_value"))
+    odd = train.withColumn("prior_value", value.cast(train.schema["prior_value"].dataType))
+    design = S._linear_design(S.fit_preprocessor(odd), odd, "revenue")
+    grams = S._grams(design, [], [S.FUNCTION_FEATURE, S.SQRT_FEATURE, "revenue"])
+    assert grams[(False, "identity")][0, 0] == n and grams[(False, "sqrt")][0, 0] == n - 1
+
+
+def test_summary_ranks_ties_alike_and_lists_failed_folds(spark):
+    # Made-up scores: candidates 0 and 1 tie, candidate 2 failed on one fold.
+    scores = {0: (0.2, 0.4), 1: (0.4, 0.2), 2: (0.9, None), 3: (0.1, 0.1)}
+    rows = [(c, "linear", {"alpha": str(c)}, f, s, s, 1.0, 1.0) for c, of in scores.items() for f, s in enumerate(of)]
+    results = spark.createDataFrame(rows, "candidate_id int, regressor string, params map<string,string>, fold int, train_score double, "
+                                          "test_score double, fit_seconds double, score_seconds double")
+    summary = J.summarise(results, k=2)
+    got = {r.candidate_id: r for r in summary.collect()}
+    assert [got[c].rank_test_score for c in range(4)] == [1, 1, 4, 3]
+    assert math.isclose(got[0].mean_test_score, 0.3) and math.isclose(got[0].std_test_score, 0.1)
+    assert got[2].mean_test_score is None
+    assert [r.candidate_id for r in J.failed_candidates(summary, k=2).collect()] == [2]
