@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.session import written
-from cohortspark.llm.tokens import token_ids
+from cohortspark.llm.tokens import WordIds, encoder, over_texts
 
+#: The id that closes each document, as bytes.
+END = (1).to_bytes(4, "little")
 #: Pieces that one task packs together.  A group wastes less than one sequence, whatever the total.
 GROUP_PIECES = 50_000
 
@@ -68,18 +70,18 @@ def best_fit_decreasing(lengths: np.ndarray, limit: int) -> tuple[np.ndarray, np
 def cut_documents(documents: DataFrame, tokenizer: str, limit: int) -> DataFrame:
     """``doc_id, piece, start, length, ids``: each document's ids, those beyond ``limit`` in further pieces."""
 
-    def cut(batches):
-        for batch in batches:
-            rows = []
-            for doc_id, value in zip(batch.column(0), batch.column(1)):
-                ids = value.as_py()
-                for piece, at in enumerate(range(0, len(ids), 4 * limit)):
-                    rows.append((doc_id.as_py(), piece, at // 4, min(limit, len(ids) // 4 - at // 4), ids[at : at + 4 * limit]))
-            columns = zip(*rows) if rows else [[]] * 5
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "piece", "start", "length", "ids"])
-
-    return token_ids(documents, tokenizer).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    def cut(doc_ids, texts):
+        # Encoded here and not by a step before, which would double the Python workers and their memory.
+        rows = []
+        for doc_id, ids in zip(doc_ids, encoder(WordIds, tokenizer).encode(texts)):
+            ids += END
+            for piece, at in enumerate(range(0, len(ids), 4 * limit)):
+                rows.append((doc_id, piece, at // 4, min(limit, len(ids) // 4 - at // 4), ids[at : at + 4 * limit]))
+        columns = zip(*rows) if rows else [[]] * 5
+        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "piece", "start", "length", "ids"])
+
+    return over_texts(documents, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack(pieces: DataFrame, limit: int, group_pieces: int = GROUP_PIECES) -> DataFrame:
