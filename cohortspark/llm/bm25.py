@@ -1,7 +1,7 @@
-"""In-memory BM25 indexes, searched exactly with block-max WAND.
+"""In-memory BM25 indexes, searched exactly.
 
-:func:`search` moves cursors document by document and suits few, selective queries.
-:class:`Shard` weighs whole ranges of documents at once and suits many queries on one shard.
+:func:`search` is block-max WAND: it moves cursors document by document and suits few, selective queries.
+:class:`Shard` scores all its documents for many queries at once and suits queries of many words.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ import numpy as np
 K1, B = 1.2, 0.75
 #: Postings that share one maximum.
 BLOCK = 64
+#: A term is common in a shard if more than one in so many of its documents hold it.
+COMMON = 16
 #: Bounds and scores add up the same numbers in different orders.
 ROUNDING = 1e-9
 
@@ -109,55 +111,65 @@ def search(query: Iterable[tuple[Postings, float]], k: int | None = None, floor:
     return [(score, -n) for score, n in sorted(found, reverse=True)]
 
 
-def spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All positions of the ranges from ``starts`` to ``ends``, and which range each one is from."""
+def spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All positions of the ranges from ``starts`` to ``ends``, range by range."""
     sizes = ends - starts
-    each = np.repeat(np.arange(len(sizes)), sizes)
-    return np.arange(len(each)) + (starts - np.cumsum(sizes) + sizes)[each], each
+    shifts = np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+    return np.arange(len(shifts)) + shifts
 
 
 class Shard:
-    """Postings of numbered terms, cut where document numbers pass a multiple of BLOCK.
+    """Documents numbered from 0, scored as a whole for many queries; ``impacts`` include the terms' weights.
 
-    Blocks of all terms then cover the same documents.  The weighted sum of their maxima bounds what
-    any of these documents can score, for all blocks of a query in one step.
+    What common terms add comes from a product of dense matrices, the rest from the postings of the rarer terms.
+    Both are of single precision, so whatever may count within their error is scored again in double.
     """
 
     def __init__(self, terms: np.ndarray, ids: np.ndarray, impacts: np.ndarray, n_terms: int):
-        order = np.lexsort((ids, terms))
-        terms, self.ids, self.impacts = terms[order], ids[order], impacts[order]
-        block = self.ids // BLOCK
-        first = np.flatnonzero((np.diff(terms, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
-        self.begins = np.append(first, len(order))
-        self.block = block[first]
-        self.best = np.maximum.reduceat(self.impacts, first) if len(first) else self.impacts
-        self.of_term = np.searchsorted(terms[first], np.arange(n_terms + 1))
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, floor: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
-        """Scores and numbers of the ``k`` best documents of at least ``floor``, ties by the lower number.
-
-        Blocks are scored from the most promising on, until no other can reach the k-th best score.
-        """
-        runs, each = spans(self.of_term[terms], self.of_term[terms + 1])
-        weight, block = weights[each], self.block[runs]
-        bounds = np.bincount(block, weight * self.best[runs])
-        left = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds > max(floor - ROUNDING, 0))]
-        scores, ids, size = np.zeros(0), np.zeros(0, np.int64), 4
-        while len(left):
-            now, left = left[:size], left[size:]
-            slot = np.full(len(bounds), -1)
-            slot[now] = np.arange(len(now)) * BLOCK
-            live = np.flatnonzero(slot[block] >= 0)
-            at, each = spans(self.begins[runs[live]], self.begins[runs[live] + 1])
-            each = live[each]
-            found = np.bincount(slot[block[each]] + self.ids[at] % BLOCK, weight[each] * self.impacts[at])
-            hits = np.flatnonzero(found > max(floor - ROUNDING, 0))
-            scores = np.append(scores, found[hits])
-            ids = np.append(ids, now[hits // BLOCK] * BLOCK + hits % BLOCK)
-            if len(scores) >= k:
-                least = np.partition(scores, -k)[-k]
-                scores, ids = scores[scores >= least], ids[scores >= least]
-                left = left[bounds[left] >= least - ROUNDING]
-            size *= 4
+        order = np.argsort(ids.astype(np.int64) * n_terms + terms)
+        self.terms, ids, self.impacts = terms[order], ids[order], impacts[order]
+        self.size = int(ids[-1]) + 1 if len(ids) else 0
+        self.of_document = np.searchsorted(ids, np.arange(self.size + 1))
+        df = np.bincount(self.terms, minlength=n_terms)
+        common = df * COMMON > self.size
+        # Row 0 stays empty and stands for all rarer terms.
+        self.row = np.where(common, np.cumsum(common), 0)
+        self.dense = np.zeros((np.count_nonzero(common) + 1, self.size), np.float32)
+        rare = ~common[self.terms]
+        self.dense[self.row[self.terms[~rare]], ids[~rare]] = self.impacts[~rare]
+        order = np.flatnonzero(rare)
+        order = order[np.argsort(self.terms[order].astype(np.int64) * self.size + ids[order])]
+        # Number and impact lie in one word, so that a posting is fetched in one step.
+        self.rare = np.empty((len(order), 2), np.int32)
+        self.rare[:, 0], self.rare[:, 1] = ids[order], self.impacts[order].astype(np.float32).view(np.int32)
+        self.rare = self.rare.view(np.int64).ravel()
+        self.ends = np.cumsum(np.where(common, 0, df))
+        self.begins = self.ends - np.where(common, 0, df)
+        self.asked = np.zeros(n_terms)
+        #: Twice the largest relative error of a sum over all rows, with room to spare.
+        self.slack = 1 - len(self.dense) * 2.0**-22
+
+    def search(self, queries: list[np.ndarray], k: int, floors: Iterable[float]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query, an array of distinct terms, scores and numbers of the ``k`` best documents of at least its floor, ties by the lower number."""
+        asked = np.zeros((len(queries), len(self.dense)), np.float32)
+        for row, terms in zip(asked, queries):
+            row[self.row[terms]] = 1
+        return [self.best(terms, scores, k, floor) for terms, scores, floor in zip(queries, asked @ self.dense, floors)]
+
+    def best(self, terms: np.ndarray, scores: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best documents for ``terms``, given what the common ones add to each score."""
+        found = self.rare.take(spans(self.begins[terms], self.ends[terms]))
+        scores = scores + np.bincount(found.view(np.int32)[::2], found.view(np.float32)[1::2], self.size)
+        ids = np.flatnonzero(scores > max(floor * self.slack - ROUNDING, 0))
+        if len(ids) > k:
+            near = scores[ids]
+            ids = ids[near >= np.partition(near, -k)[-k] * self.slack]
+        # Summed in the order of the terms, so that equal texts have equal scores.
+        begins, ends = self.of_document[ids], self.of_document[ids + 1]
+        at = spans(begins, ends)
+        self.asked[terms] = 1
+        scores = np.bincount(np.repeat(np.arange(len(ids)), ends - begins), self.impacts[at] * self.asked[self.terms[at]], len(ids))
+        self.asked[terms] = 0
         order = np.lexsort((ids, -scores))[:k]
+        order = order[scores[order] >= floor - ROUNDING]
         return scores[order], ids[order]

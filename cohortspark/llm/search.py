@@ -1,15 +1,14 @@
 """Exact top-k BM25 search of a document table by many queries at once.
 
-Each task indexes its own share of the documents and answers every query on it with block-max
-WAND.  All shares use the same corpus-wide statistics, so their scores compare and the best of
-each share hold the best of all.
+Each task indexes its own share of the documents and scores it for every query.  All shares use
+the same corpus-wide statistics, so their scores compare and the best of each share hold the best
+of all.
 """
 
 from __future__ import annotations
 
 import math
 from array import array
-from collections import Counter
 from collections.abc import Iterable
 
 import numpy as np
@@ -21,8 +20,10 @@ from cohortspark.llm.bm25 import Shard, bare_word, idf, impact
 from cohortspark.session import written
 from cohortspark.llm.tokens import over_texts
 
-#: Queries whose terms are shared with the workers at a time; further ones take further passes.
-BLOCK_QUERIES = 50_000
+#: Terms of queries that are shared with the workers at a time; further queries take further passes.
+BLOCK_TERMS = 6_000_000
+#: Scores, of all documents of a share for some queries, that are held at a time.
+STEP_SCORES = 1_000_000
 REMEMBERED_WORDS = 200_000
 #: Words that a task's share of the documents should hold at least.
 SHARE_WORDS = 2_000_000
@@ -66,7 +67,7 @@ def corpus_statistics(documents: DataFrame) -> tuple[int, float, DataFrame]:
                 found = words.of(value.as_py())
                 if len(df) < len(words.terms):
                     df = np.append(df, np.zeros(len(words.terms), np.int64))
-                df[np.unique(found)] += 1
+                df[found] += 1  # once for each distinct number
                 df[0] += 1
                 length += len(found)
             if len(words.terms) > REMEMBERED_WORDS:
@@ -81,39 +82,38 @@ def corpus_statistics(documents: DataFrame) -> tuple[int, float, DataFrame]:
     return n, max(words / n, 1.0) if n else 1.0, totals.where("term != ''").select("term", "df")
 
 
-def text_queries(documents: DataFrame, df: DataFrame, n: int, terms: int) -> DataFrame:
-    """``query_id, term, weight``: the terms that stand out most in each whole text, as a like-this-document search takes them.
+def text_queries(documents: DataFrame, df: DataFrame) -> DataFrame:
+    """``query_id, term, df``: every distinct word of each whole text.
 
-    Terms rank by what they add to the BM25 score of the text itself, ties by the term.  Those found in no
-    other document cannot find one and are left out.
+    Those found in no other document cannot find one and are left out.
     """
 
     def rows(ids, texts):
         words = WordNumbers()
-        found = [(i, words.terms[n], tf) for i, text in zip(ids, texts) for n, tf in Counter(words.of(text).tolist()).items()]
-        columns = zip(*found) if found else [[]] * 3
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.string(), pa.int64()))], ["query_id", "term", "tf"])
+        found = [np.unique(words.of(text)) for text in texts]
+        terms = pa.array(words.terms, pa.string()).take(pa.array(np.concatenate(found)))
+        return pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, [len(f) for f in found]), pa.int64()), terms], ["query_id", "term"])
 
-    weight = idf(F.lit(float(n)), F.col("df"), F.log)
-    best = Window.partitionBy("query_id").orderBy(F.desc(impact(F.col("tf"), 1, 1) * weight), "term")
-    counted = over_texts(documents, rows, "query_id long, term string, tf long").join(df.where("df > 1"), "term")
-    return counted.select("query_id", "term", weight.alias("weight"), F.row_number().over(best).alias("place")).where(F.col("place") <= terms).drop("place")
+    return over_texts(documents, rows, "query_id long, term string").join(df.where("df > 1"), "term").select("query_id", "term", "df")
 
 
-def search_shares(documents: DataFrame, queries: pa.Table, floors: dict[int, float], mean_length: float, k: int) -> DataFrame:
-    """``query_id, doc_id, score``: the ``k`` best documents of each task's share for each query_id, term, weight of ``queries``.
+def search_shares(documents: DataFrame, queries: pa.Table, floors: dict[int, float], n: int, mean_length: float, k: int) -> DataFrame:
+    """``query_id, doc_id, score``: the ``k`` best documents of each task's share for each query of ``queries`` (``term, df, query_ids``).
 
     Documents that score less than the query's floor, if it has one, are left out.
     """
-    queries = queries.sort_by([("query_id", "ascending"), ("term", "ascending")])
-    query_ids, begins = np.unique(queries["query_id"].to_numpy(), return_index=True)
-    coded = queries["term"].combine_chunks().dictionary_encode()
-    asked = coded.indices.to_numpy() + 1, queries["weight"].to_numpy(), query_ids, np.append(begins, len(queries))
+    asking = queries["query_ids"].combine_chunks()
+    ids = asking.flatten().to_numpy()
+    order = np.argsort(ids, kind="stable")
+    query_ids, begins = np.unique(ids[order], return_index=True)
+    # Terms are numbered from 1 on, in the order of the table.
+    asked = np.repeat(np.arange(1, len(queries) + 1, dtype=np.int32), asking.value_lengths().to_numpy())[order]
+    weights = np.append(0.0, idf(n, queries["df"].to_numpy()))
     least = [floors.get(q, 0.0) for q in query_ids.tolist()]
-    shared = documents.sparkSession.sparkContext.broadcast((coded.dictionary.to_pylist(), *asked, least))
+    shared = documents.sparkSession.sparkContext.broadcast((queries["term"].to_pylist(), weights, asked, query_ids, begins, least))
 
     def run(batches):
-        vocabulary, asked, weights, query_ids, begins, least = shared.value
+        vocabulary, weights, asked, query_ids, begins, least = shared.value
         words, doc_ids, terms, tf, held, lengths = WordNumbers(vocabulary), [], array("i"), array("i"), array("i"), array("i")
         for batch in batches:
             for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -135,11 +135,12 @@ def search_shares(documents: DataFrame, queries: pa.Table, floors: dict[int, flo
         order = np.argsort(doc_ids, kind="stable")
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
-        shard = Shard(terms, np.repeat(place, held), impact(tf, np.repeat(lengths, held), mean_length), len(vocabulary) + 1)
-        for at in range(0, len(query_ids), 1000):
-            some = zip(begins[at : at + 1000], begins[at + 1 : at + 1001], least[at : at + 1000])
-            hits = [shard.search(asked[a:b], weights[a:b], k, floor) for a, b, floor in some]
-            found = np.repeat(query_ids[at : at + 1000], [len(scores) for scores, _ in hits])
+        shard = Shard(terms, np.repeat(place, held), impact(tf, np.repeat(lengths, held), mean_length) * weights[terms], len(weights))
+        texts = np.split(asked, begins[1:])
+        step = STEP_SCORES // shard.size or 1
+        for at in range(0, len(texts), step):
+            hits = shard.search(texts[at : at + step], k, least[at : at + step])
+            found = np.repeat(query_ids[at : at + step], [len(scores) for scores, _ in hits])
             scores, places = (np.concatenate(c) for c in zip(*hits))
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(doc_ids[order[places]]), pa.array(scores)], ["query_id", "doc_id", "score"])
 
@@ -151,11 +152,11 @@ def best_ranked(hits: DataFrame) -> DataFrame:
     return hits.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")))
 
 
-def top_documents(documents: DataFrame, is_query: Column, k: int = 10, terms: int = 32, block_queries: int = BLOCK_QUERIES,
+def top_documents(documents: DataFrame, is_query: Column, k: int = 10, block_terms: int = BLOCK_TERMS,
                   share_words: int = SHARE_WORDS) -> DataFrame:
     """``query_id, rank, doc_id, score``: the ``k`` best other documents for each document where ``is_query``.
 
-    Scores are BM25 over the query's ``terms`` most telling terms; equal scores rank by doc_id.
+    Scores are BM25 over all distinct words of the query's whole text; equal scores rank by doc_id.
     Documents without a word find nothing and are not found.
 
     Every share could return ``k`` documents for every query, which for many shares is far more than
@@ -164,19 +165,20 @@ def top_documents(documents: DataFrame, is_query: Column, k: int = 10, terms: in
     """
     n, mean_length, df = corpus_statistics(documents)
     asking = documents.where(is_query & F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"])
-    queries = written(text_queries(asking, df, n, terms), "queries")
-    blocks = -(-queries.select("query_id").distinct().count() // block_queries) or 1
+    queries = written(text_queries(asking, df), "queries")
+    blocks = -(-queries.count() // block_terms) or 1
     shares = n * mean_length / share_words
     passes = int(math.log(max(shares, 1), WIDER))
     bins = WIDER**passes
     found = None
     for block in range(blocks):
-        mine = queries.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).toArrow()  # about block_queries * terms rows
+        mine = queries.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block)
+        mine = mine.groupBy("term").agg(F.first("df").alias("df"), F.collect_list("query_id").alias("query_ids")).toArrow()  # about block_terms numbers
         hits, floors, done = None, {}, 0
-        for upto in (WIDER**n for n in range(passes + 1)):
+        for upto in (WIDER**step for step in range(passes + 1)):
             part = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(bins)).between(done, upto - 1)) if passes else documents
             part = part.coalesce(math.ceil(shares * (upto - done) / bins) or 1)
-            new = search_shares(part, mine, floors, mean_length, k + 1)
+            new = search_shares(part, mine, floors, n, mean_length, k + 1)
             if upto < bins:
                 new = written(new, "hits")
             hits = new if hits is None else hits.unionByName(new)

@@ -24,13 +24,15 @@ def test_pruned_search_equals_scoring_everything(seed):
             got = bm25.search([(postings[t], w) for t, w in query], k, floor)
             assert np.allclose([s for s, _ in got], [s for s, _ in expected])
             assert np.allclose([scores[d] for _, d in got], [s for s, _ in got])
-        shard = bm25.Shard(*map(np.array, zip(*rows)), 12)
+        weights = dict(query)
+        shard = bm25.Shard(*map(np.array, zip(*((t, d, x * weights.get(t, 1.0)) for t, d, x in rows))), 12)
+        terms = np.array([t for t, _ in query])
         for k in (1, 7, 2000):
-            found, ids = shard.search(*map(np.array, zip(*query)), k)
+            [(found, ids)] = shard.search([terms], k, [0.0])
             assert np.allclose(found, [-s for s, _ in best[:k]])
             assert np.allclose([scores[d] for d in ids.tolist()], found)
         floor = -best[5][0]
-        assert np.allclose(shard.search(*map(np.array, zip(*query)), 2000, floor)[0], [-s for s, _ in best if -s >= floor])
+        assert np.allclose(shard.search([terms], 2000, [floor])[0][0], [-s for s, _ in best if -s >= floor])
 
 
 ITEMS = [(1, "What rises in the east every single morning without fail?", "The sun"), (2, "Name the longest river that crosses seven countries", None), (3, None, None), (4, "one two", "")]
@@ -60,12 +62,17 @@ def test_search_finds_the_best_of_all_documents(spark, share_words):
     n, mean = len(rows), sum(map(len, split.values())) / len(rows)
     df = {t: sum(t in w for w in split.values()) for w in split.values() for t in w}
     got = {}
-    for r in search.top_documents(documents, documents.doc_id % 20 == 0, k=4, terms=8, block_queries=3, share_words=share_words).collect():
+    for r in search.top_documents(documents, documents.doc_id % 20 == 0, k=4, block_terms=60, share_words=share_words).collect():
         got.setdefault(r.query_id, []).append((r.rank, r.doc_id, r.score))
     for q in [i for i in split if i % 20 == 0]:
         weight = {t: float(bm25.idf(n, df[t])) for t in set(split[q]) if df[t] > 1}
-        terms = sorted(weight, key=lambda t: (-round(bm25.impact(split[q].count(t), 1, 1) * weight[t], 9), t))[:8]
-        scores = [(-sum(weight[t] * bm25.impact(w.count(t), len(w), mean) for t in terms if t in w), i) for i, w in split.items() if i != q]
+        scores = [(-sum(weight[t] * bm25.impact(w.count(t), len(w), mean) for t in weight if t in w), i) for i, w in split.items() if i != q]
         expected = sorted((round(s, 9), i) for s, i in scores if s < 0)[:4]
         assert [(round(-s, 9), i) for _, i, s in sorted(got.get(q, []))] == expected
     assert search.top_documents(documents.limit(0), documents.doc_id % 20 == 0).count() == 0
+
+
+def test_every_word_of_a_long_text_counts(spark):
+    words = [f"w{n}" for n in range(100)]
+    documents = spark.createDataFrame([(0, " ".join(words)), *enumerate(words, 1)], "doc_id long, text string")
+    assert {r.doc_id for r in search.top_documents(documents, documents.doc_id == 0, k=100).collect()} == set(range(1, 101))
