@@ -149,17 +149,21 @@ class Shard:
         #: Twice the largest relative error of a sum over all rows, with room to spare.
         self.slack = 1 - len(self.dense) * 2.0**-22
 
-    def search(self, queries: list[np.ndarray], k: int, floors: Iterable[float]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each query, an array of distinct terms, scores and numbers of the ``k`` best documents of at least its floor, ties by the lower number."""
+    def search(self, queries: list[np.ndarray], k: int, floors: Iterable[float], own: Iterable[tuple[int, int]]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query, an array of distinct terms, scores and numbers of the ``k`` best documents of at least its floor, ties by the lower number.
+
+        ``own`` has the range of documents that each query leaves out.
+        """
         asked = np.zeros((len(queries), len(self.dense)), np.float32)
         for row, terms in zip(asked, queries):
             row[self.row[terms]] = 1
-        return [self.best(terms, scores, k, floor) for terms, scores, floor in zip(queries, asked @ self.dense, floors)]
+        return [self.best(terms, scores, k, *limits) for terms, scores, *limits in zip(queries, asked @ self.dense, floors, own)]
 
-    def best(self, terms: np.ndarray, scores: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
+    def best(self, terms: np.ndarray, scores: np.ndarray, k: int, floor: float, own: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` best documents for ``terms``, given what the common ones add to each score."""
         found = self.rare.take(spans(self.begins[terms], self.ends[terms]))
         scores = scores + np.bincount(found.view(np.int32)[::2], found.view(np.float32)[1::2], self.size)
+        scores[slice(*own)] = 0
         ids = np.flatnonzero(scores > max(floor * self.slack - ROUNDING, 0))
         if len(ids) > k:
             near = scores[ids]

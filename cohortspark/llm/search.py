@@ -98,7 +98,7 @@ def text_queries(documents: DataFrame, df: DataFrame) -> DataFrame:
 
 
 def search_shares(documents: DataFrame, queries: pa.Table, floors: dict[int, float], n: int, mean_length: float, k: int) -> DataFrame:
-    """``query_id, doc_id, score``: the ``k`` best documents of each task's share for each query of ``queries`` (``term, df, query_ids``).
+    """``query_id, doc_id, score``: the ``k`` best other documents of each task's share for each query of ``queries`` (``term, df, query_ids``).
 
     Documents that score less than the query's floor, if it has one, are left out.
     """
@@ -133,16 +133,18 @@ def search_shares(documents: DataFrame, queries: pa.Table, floors: dict[int, flo
         # Numbers follow the ids, so equal scores fall to the lower doc_id in every share.
         doc_ids = np.array(doc_ids)
         order = np.argsort(doc_ids, kind="stable")
+        doc_ids = doc_ids[order]
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
         shard = Shard(terms, np.repeat(place, held), impact(tf, np.repeat(lengths, held), mean_length) * weights[terms], len(weights))
         texts = np.split(asked, begins[1:])
+        own = list(zip(np.searchsorted(doc_ids, query_ids), np.searchsorted(doc_ids, query_ids, "right")))
         step = STEP_SCORES // shard.size or 1
         for at in range(0, len(texts), step):
-            hits = shard.search(texts[at : at + step], k, least[at : at + step])
+            hits = shard.search(texts[at : at + step], k, least[at : at + step], own[at : at + step])
             found = np.repeat(query_ids[at : at + step], [len(scores) for scores, _ in hits])
             scores, places = (np.concatenate(c) for c in zip(*hits))
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(doc_ids[order[places]]), pa.array(scores)], ["query_id", "doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(doc_ids[places]), pa.array(scores)], ["query_id", "doc_id", "score"])
 
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     return texts.mapInArrow(run, "query_id long, doc_id long, score double")
@@ -178,13 +180,13 @@ def top_documents(documents: DataFrame, is_query: Column, k: int = 10, block_ter
         for upto in (WIDER**step for step in range(passes + 1)):
             part = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(bins)).between(done, upto - 1)) if passes else documents
             part = part.coalesce(math.ceil(shares * (upto - done) / bins) or 1)
-            new = search_shares(part, mine, floors, n, mean_length, k + 1)
+            new = search_shares(part, mine, floors, n, mean_length, k)
             if upto < bins:
                 new = written(new, "hits")
             hits = new if hits is None else hits.unionByName(new)
             if upto < bins:
-                last = best_ranked(hits).where(F.col("rank") == k + 1).select("query_id", "score").toArrow()  # one row per query
+                last = best_ranked(hits).where(F.col("rank") == k).select("query_id", "score").toArrow()  # one row per query
                 floors = dict(zip(*(c.to_pylist() for c in last.columns)))
             done = upto
         found = hits if found is None else found.unionByName(hits)
-    return best_ranked(found.where("query_id != doc_id")).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+    return best_ranked(found).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")

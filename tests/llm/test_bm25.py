@@ -28,11 +28,11 @@ def test_pruned_search_equals_scoring_everything(seed):
         shard = bm25.Shard(*map(np.array, zip(*((t, d, x * weights.get(t, 1.0)) for t, d, x in rows))), 12)
         terms = np.array([t for t, _ in query])
         for k in (1, 7, 2000):
-            [(found, ids)] = shard.search([terms], k, [0.0])
+            [(found, ids)] = shard.search([terms], k, [0.0], [(0, 0)])
             assert np.allclose(found, [-s for s, _ in best[:k]])
             assert np.allclose([scores[d] for d in ids.tolist()], found)
         floor = -best[5][0]
-        assert np.allclose(shard.search([terms], 2000, [floor])[0][0], [-s for s, _ in best if -s >= floor])
+        assert np.allclose(shard.search([terms], 2000, [floor], [(0, 0)])[0][0], [-s for s, _ in best if -s >= floor])
 
 
 ITEMS = [(1, "What rises in the east every single morning without fail?", "The sun"), (2, "Name the longest river that crosses seven countries", None), (3, None, None), (4, "one two", "")]
@@ -76,3 +76,9 @@ def test_every_word_of_a_long_text_counts(spark):
     words = [f"w{n}" for n in range(100)]
     documents = spark.createDataFrame([(0, " ".join(words)), *enumerate(words, 1)], "doc_id long, text string")
     assert {r.doc_id for r in search.top_documents(documents, documents.doc_id == 0, k=100).collect()} == set(range(1, 101))
+
+
+def test_repeated_rows_of_a_query_take_no_places(spark):
+    documents = spark.createDataFrame([(0, "a b c d")] * 6 + [(1, "a x"), (2, "a b x"), (3, "a b c x")], "doc_id long, text string")
+    found = search.top_documents(documents, documents.doc_id == 0, k=3).orderBy("rank").collect()
+    assert [(r.rank, r.doc_id) for r in found] == [(1, 3), (2, 2), (3, 1)]
