@@ -92,6 +92,12 @@ def format_chats(rows: DataFrame) -> DataFrame:
         F.expr("transform(filter(t, x -> x.learned), x -> struct(x.start as start, x.length as length))").alias("loss_spans"))
 
 
+def gathered_messages(rows: DataFrame) -> DataFrame:
+    """``conv_id, messages``: one record per conversation from one row per turn, in the order of ``format_chats``."""
+    messages = F.array_sort(F.collect_list(F.struct("turn", "role", F.col("text").alias("content"))))
+    return rows.groupBy("conv_id").agg(messages.alias("messages"))
+
+
 def turn_rows(records: DataFrame, conv_id: str) -> DataFrame:
     """Canonical turns as one row per turn, ready for ``format_chats``."""
     return records.select(F.col(conv_id).alias("conv_id"), F.posexplode("turns").alias("turn", "t")).select("conv_id", "turn", "t.role", "t.text")

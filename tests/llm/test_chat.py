@@ -31,6 +31,12 @@ def test_formatted_chats_read_back_as_they_were(spark):
     assert chat.chat_digests(rows.limit(0)).count() == 0
 
 
+def test_gathered_messages_give_the_same_chats(spark):
+    rows = spark.createDataFrame(ROWS, "conv_id long, turn long, role string, text string")
+    turns = chat.turn_rows(chat.canonical_turns(chat.gathered_messages(rows)), "conv_id")
+    assert sorted(chat.format_chats(turns).collect()) == sorted(chat.format_chats(rows).collect())
+
+
 def test_layouts_mix_in_one_table(spark):
     schema = ("id long, prompt string, response string, system string, instruction string, input string, output string, "
               "messages array<struct<role:string,content:string>>, role string")
