@@ -6,6 +6,8 @@ a declarative mapping, which turns the record into canonical turns of role and t
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,18 +15,16 @@ from pyspark.sql import types as T
 START, END = "<|im_start|>", "<|im_end|>"
 TURNS = "array<struct<role:string,text:string>>"
 
-#: Layouts by their field paths, and the turns as SQL over those fields.
-LAYOUTS = {
+#: Layouts that list their turns: the field paths, and the turns as SQL over them.
+LISTS = {
     ("messages.content", "messages.role"): "transform(messages, m -> struct(m.role as role, m.content as text))",
     ("conversations.from", "conversations.value"):
         "transform(conversations, m -> struct(case m.from when 'human' then 'user' when 'gpt' then 'assistant' else m.from end as role, m.value as text))",
-    ("prompt", "response"): "array(struct('user' as role, prompt as text), struct('assistant' as role, response as text))",
-    ("prompt", "response", "system"):
-        "array(struct('system' as role, system as text), struct('user' as role, prompt as text), struct('assistant' as role, response as text))",
-    ("instruction", "output"): "array(struct('user' as role, instruction as text), struct('assistant' as role, output as text))",
-    ("input", "instruction", "output"):
-        "array(struct('user' as role, concat(instruction, '\\n\\n', input) as text), struct('assistant' as role, output as text))",
 }
+#: Layouts of one exchange: the field of the user's text, those that may continue it, and that of the answer, which may be absent.
+EXCHANGES = [("prompt", [], "response"), ("instruction", ["input"], "output")]
+#: May stand beside any layout.
+SYSTEM = "system"
 
 
 def field_paths(kind: T.DataType, path: str = "") -> list[str]:
@@ -36,28 +36,44 @@ def field_paths(kind: T.DataType, path: str = "") -> list[str]:
     return [path]
 
 
-def layout_fingerprint(records: DataFrame) -> Column:
-    """Hash of the sorted field paths that a record fills, among those that any layout names."""
-    known = {path for paths in LAYOUTS for path in paths}
+def filled_fields(records: DataFrame) -> Column:
+    """The sorted field paths that a record fills, among those that any layout names."""
+    known = {SYSTEM, *(path for paths in LISTS for path in paths), *(path for user, more, answer in EXCHANGES for path in (user, *more, answer))}
     present = []
     for path in sorted(known.intersection(field_paths(records.schema))):
         top = F.col(f"`{path.split('.')[0]}`")
         kind = records.schema[path.split(".")[0]].dataType
         filled = top.isNotNull() & (F.size(top) > 0) if isinstance(kind, T.ArrayType) else top.isNotNull() & (top != "")
         present.append(F.when(filled, F.lit(path)))
-    return F.xxhash64(F.array_join(F.array(*present).cast("array<string>"), ","))
+    return F.array_join(F.array(*present).cast("array<string>"), ",")
+
+
+def layout_fingerprint(records: DataFrame) -> Column:
+    """Hash of the field paths that a record fills."""
+    return F.xxhash64(filled_fields(records))
 
 
 def canonical_turns(records: DataFrame) -> DataFrame:
     """``records`` with ``turns``, an array of role and text; null where no layout fits.
 
-    Empty fields count as absent, other columns stay as they are, and one table may mix layouts.
+    Empty fields count as absent and give no turn, other columns stay as they are, and one table may mix layouts.
     """
     paths = set(field_paths(records.schema))
+
+    def turn(role: str, *fields: str) -> Column:
+        """One turn of all filled fields, or none."""
+        texts = [F.when(F.col(f) != "", F.col(f).cast("string")) for f in fields if f in paths]
+        text = F.concat_ws("\n\n", *texts)
+        return F.when(text != "", F.array(F.struct(F.lit(role).alias("role"), text.alias("text")))).otherwise(F.array()).cast(TURNS)
+
+    layouts = [(fields, [], F.expr(mapping).cast(TURNS)) for fields, mapping in LISTS.items() if paths.issuperset(fields)]
+    layouts += [((user,), [*more, answer], F.concat(turn("user", user, *more), turn("assistant", answer))) for user, more, answer in EXCHANGES if user in paths]
     turns = F.lit(None).cast(TURNS)
-    for fields, mapping in LAYOUTS.items():
-        if paths.issuperset(fields):
-            turns = F.when(layout_fingerprint(records) == F.xxhash64(F.lit(",".join(sorted(fields)))), F.expr(mapping).cast(TURNS)).otherwise(turns)
+    for needed, optional, mapping in layouts:
+        optional = [*optional, SYSTEM]
+        sets = [",".join(sorted((*needed, *some))) for n in range(len(optional) + 1) for some in combinations(optional, n)]
+        fits = layout_fingerprint(records).isin(*(F.xxhash64(F.lit(fields)) for fields in sets))
+        turns = F.when(fits, F.concat(turn("system", SYSTEM), mapping)).otherwise(turns)
     return records.withColumn("turns", turns)
 
 
@@ -98,9 +114,11 @@ def gathered_messages(rows: DataFrame) -> DataFrame:
     return rows.groupBy("conv_id").agg(messages.alias("messages"))
 
 
-def turn_rows(records: DataFrame, conv_id: str) -> DataFrame:
-    """Canonical turns as one row per turn, ready for ``format_chats``."""
-    return records.select(F.col(conv_id).alias("conv_id"), F.posexplode("turns").alias("turn", "t")).select("conv_id", "turn", "t.role", "t.text")
+def turn_rows(records: DataFrame, conv_id: str) -> tuple[DataFrame, DataFrame]:
+    """Canonical turns as one row per turn, ready for ``format_chats``, and ``conv_id, reason`` of the records that have none."""
+    rows = records.select(F.col(conv_id).alias("conv_id"), F.posexplode("turns").alias("turn", "t")).select("conv_id", "turn", "t.role", "t.text")
+    reason = F.concat(F.lit("no layout has just these fields: "), filled_fields(records))
+    return rows, records.where("turns is null").select(F.col(conv_id).alias("conv_id"), reason.alias("reason"))
 
 
 def read_turns(formatted: Column) -> Column:

@@ -33,7 +33,8 @@ def test_formatted_chats_read_back_as_they_were(spark):
 
 def test_gathered_messages_give_the_same_chats(spark):
     rows = spark.createDataFrame(ROWS, "conv_id long, turn long, role string, text string")
-    turns = chat.turn_rows(chat.canonical_turns(chat.gathered_messages(rows)), "conv_id")
+    turns, unfit = chat.turn_rows(chat.canonical_turns(chat.gathered_messages(rows)), "conv_id")
+    assert unfit.count() == 0
     assert sorted(chat.format_chats(turns).collect()) == sorted(chat.format_chats(rows).collect())
 
 
@@ -43,11 +44,21 @@ def test_layouts_mix_in_one_table(spark):
     rows = [
         (1, "p", "r", None, None, None, None, None, "z"), (2, "p", "r", "s", None, None, None, [], None), (3, None, None, None, "i", "", "o", None, None),
         (4, None, None, None, "i", "in", "o", None, None), (5, None, None, None, None, None, None, [("user", "u"), ("assistant", None)], None), (6, "only", None, None, None, None, None, None, None),
+        (7, None, None, "s", "i", None, "o", None, None), (8, None, None, None, "i", "in", "", None, None), (9, "p", None, None, "i", None, None, None, None),
+        (10, None, None, "s", None, None, None, [("user", "u")], None), (11, None, "", None, None, None, None, None, None),
     ]
     turns = chat.canonical_turns(spark.createDataFrame(rows, schema))
     got = {r.id: r.turns and [tuple(t) for t in r.turns] for r in turns.collect()}
     assert got == {
         1: [("user", "p"), ("assistant", "r")], 2: [("system", "s"), ("user", "p"), ("assistant", "r")], 3: [("user", "i"), ("assistant", "o")],
-        4: [("user", "i\n\nin"), ("assistant", "o")], 5: [("user", "u"), ("assistant", None)], 6: None,
+        4: [("user", "i\n\nin"), ("assistant", "o")], 5: [("user", "u"), ("assistant", None)], 6: [("user", "only")],
+        7: [("system", "s"), ("user", "i"), ("assistant", "o")], 8: [("user", "i\n\nin")], 9: None, 10: [("system", "s"), ("user", "u")], 11: None,
     }
-    assert chat.chat_digests(chat.turn_rows(turns, "id")).count() == 5
+    rows, unfit = chat.turn_rows(turns, "id")
+    assert chat.chat_digests(rows).count() == 9
+    assert {r.conv_id: r.reason.split(": ")[1] for r in unfit.collect()} == {9: "instruction,prompt", 11: ""}
+
+
+def test_a_table_may_lack_optional_fields(spark):
+    turns = chat.canonical_turns(spark.createDataFrame([("i", "o")], "instruction string, output string"))
+    assert [tuple(t) for t in turns.first().turns] == [("user", "i"), ("assistant", "o")]
