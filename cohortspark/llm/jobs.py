@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.llm import decontaminate, id_files, language, main_text, packing, search, simhash, tokens, warc
+from cohortspark.llm import decontaminate, id_files, language, main_text, packing, quality, search, simhash, tokens, warc, whitening
 from cohortspark.session import new_folder
 
 
@@ -72,3 +72,15 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return main_text.main_texts(table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that each document is good, from the labels of all but a held-out fifth."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = quality.score_quality(table(spark, root, "documents"), table(spark, root, "labels"), ~held_out)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's place on the 32 components of largest variance."""
+    return whitening.whiten(table(spark, root, "embeddings"))
