@@ -6,6 +6,7 @@ document is a query that retrieves all items it covers well enough.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -16,14 +17,12 @@ from pyspark.sql import functions as F
 from cohortspark.llm.bm25 import ROUNDING, Postings, bare_word, build_postings, idf, impact, search
 from cohortspark.llm.tokens import over_texts
 
-#: Share of an item's own BM25 score that a passage must reach before its words are compared.
-COVERED = 0.5
 #: Share of the five-word sequences of question and of answer that the passage must hold.
 OVERLAP, SHINGLE = 0.8, 5
 #: Items of one index; more items take more indexes, each shared with all workers.
 INDEX_ITEMS = 20_000
-#: Share of an item's score that its commonest words may hold without being looked up in the first bound.
-COMMON = 0.2
+#: Share of the score needed that an item's commonest words may hold without being looked up in the first bound.
+COMMON = 0.4
 REMEMBERED_WORDS = 500_000
 UNKNOWN, NOTHING = 0, -1
 
@@ -33,6 +32,27 @@ def shingles(words: list[int]) -> set[tuple[int, ...]]:
     return {tuple(words[i : i + SHINGLE]) for i in range(max(1, len(words) - SHINGLE + 1))} if words else set()
 
 
+def words_of(text: str) -> list[str]:
+    """The text's words in lower case, without the marks around them."""
+    return [w for w in map(bare_word, text.lower().split()) if w]
+
+
+def least_share(parts: list[list[int]], terms: np.ndarray, shares: np.ndarray) -> float:
+    """The least part of its own score that an item can have in a passage holding enough of its sequences.
+
+    Each missing sequence hides at most one word per place where it stands: at the item's ends
+    just one is covered by no other sequence.  The heaviest words may be those.
+    """
+    hidden, kept = 0, 1.0
+    share = dict(zip(terms.tolist(), shares.tolist()))
+    for part in parts:
+        places = Counter(tuple(part[i : i + SHINGLE]) for i in range(max(1, len(part) - SHINGLE + 1)))
+        missing = int(len(places) * (1 - OVERLAP) + ROUNDING)
+        hidden += sum(times for _, times in places.most_common(missing))
+        kept = min(kept, min(sum(share[t] for t in set(sequence)) for sequence in places))
+    return max(1 - float(np.sort(shares)[len(shares) - min(hidden, len(shares)) :].sum()), kept)
+
+
 @dataclass
 class ItemIndex:
     """Items by number, searchable by passage."""
@@ -46,10 +66,14 @@ class ItemIndex:
     known: dict[str, int] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def build(cls, items: list[tuple[int, list[str]]]) -> ItemIndex:
-        """Index (item_id, texts that must all be present); items without a word are left out."""
+    def build(cls, items: list[tuple[int, list[str]]], longest: int) -> ItemIndex:
+        """Index (item_id, texts that must all be present), none of over ``longest`` words; items without a word are left out.
+
+        Scores are scaled so that each item needs a score of 1.  That is the least a passage with enough of its sequences
+        has, so the score only saves comparisons: which items are found does not depend on the others in the index.
+        """
         words: dict[str, int] = {}
-        split = [(i, [[words.setdefault(w, len(words) + 1) for w in map(bare_word, t.lower().split()) if w] for t in texts]) for i, texts in items]
+        split = [(i, [[words.setdefault(w, len(words) + 1) for w in words_of(t)] for t in texts]) for i, texts in items]
         split = [(i, [p for p in parts if p]) for i, parts in split if any(parts)]
         sizes = np.array([sum(map(len, parts)) for _, parts in split] or [1])
         rows = []
@@ -59,6 +83,9 @@ class ItemIndex:
         terms, number, score = (np.concatenate(c) for c in zip(*rows)) if rows else (np.zeros(0, np.int64),) * 3
         score = score * idf(len(split), np.bincount(terms, minlength=len(words) + 1)[terms])
         score = score / np.bincount(number, score, len(split) or 1)[number]
+        ends = np.searchsorted(number, np.arange(len(split) + 1))
+        for (_, parts), start, end in zip(split, ends, ends[1:]):
+            score[start:end] /= least_share(parts, terms[start:end], score[start:end])
         # All but each item's commonest words, by word: where its items begin, the items, their shares.
         order = np.lexsort((score, number))
         run = np.cumsum(score[order])
@@ -67,9 +94,8 @@ class ItemIndex:
         kept = order[run > COMMON]
         kept = kept[np.argsort(terms[kept], kind="stable")]
         begins = np.searchsorted(terms[kept], np.arange(len(words) + 2))
-        longest = max([sum(map(len, parts)) for _, parts in split], default=1)
         return cls([i for i, _ in split], words, [[shingles(p) for p in parts] for _, parts in split],
-                   build_postings(terms, number, score), (begins, number[kept], score[kept]), longest)
+                   build_postings(terms, number, score), (begins, number[kept], score[kept]), max(longest, 1))
 
     def numbers(self, text: str) -> np.ndarray:
         """The text's words as numbers, UNKNOWN for those in no item."""
@@ -97,7 +123,7 @@ class ItemIndex:
             at = int(n - begins[text]) * step
             passage = split[text][at : at + 2 * step]
             terms = [t for t in np.unique(passage).tolist() if t in self.postings]
-            found = search([(self.postings[t], 1.0) for t in terms], floor=COVERED)
+            found = search([(self.postings[t], 1.0) for t in terms], floor=1.0)
             held = shingles(passage.tolist()) if found else set()
             for _, item in found:
                 shares = [len(part & held) / len(part) if len(next(iter(part))) == SHINGLE else float(self._has(passage, part)) for part in self.parts[item]]
@@ -118,7 +144,7 @@ class ItemIndex:
         here = place[each] * count + items[at]
         pairs, which = np.unique(np.concatenate([here, np.maximum(here - count, 0)]), return_inverse=True)
         bound = np.bincount(which, np.concatenate([shares[at], shares[at]]))
-        return np.unique(pairs[bound >= COVERED - COMMON - ROUNDING] // count)
+        return np.unique(pairs[bound >= 1 - COMMON - ROUNDING] // count)
 
     @staticmethod
     def _has(passage: np.ndarray, part: set) -> bool:
@@ -133,15 +159,22 @@ def contaminated(documents: DataFrame, items: DataFrame, index_items: int = INDE
 
     ``items`` has ``item_id``, ``question`` and perhaps ``answer``; where both are given, both must
     be found in one passage.  Null and wordless texts hold nothing and are held by nothing.
-    Items are indexed ``index_items`` at a time; each index is shared with the workers.
+    An item is held if a passage of twice the longest item's words has OVERLAP of its sequences of SHINGLE words.
+    Items are indexed ``index_items`` at a time, which changes no result; each index is shared with the workers.
     """
     parts = ["question", "answer"] if "answer" in items.columns else ["question"]
+
+    def lengths(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(words_of(t or "")) for t in batch.column(0).to_pylist()], pa.int64())], ["words"])
+
+    longest = items.select(F.concat_ws(" ", *parts)).mapInArrow(lengths, "words long").agg(F.max("words")).first()[0] or 1
     shards = -(-items.count() // index_items) or 1
     out = None
     for shard in range(shards):
         mine = items.where(F.pmod(F.xxhash64("item_id", *parts), F.lit(shards)) == shard)
         rows = sorted({(r.item_id, *[r[p] or "" for p in parts]) for r in mine.where("item_id is not null").collect()})  # one index
-        shared = documents.sparkSession.sparkContext.broadcast(ItemIndex.build([(i, list(t)) for i, *t in rows]))
+        shared = documents.sparkSession.sparkContext.broadcast(ItemIndex.build([(i, list(t)) for i, *t in rows], longest))
 
         def find(ids, texts, shared=shared):
             index = shared.value
