@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.session import written
@@ -50,38 +50,46 @@ def word_buckets(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """``scores[bucket]`` are the class scores that one n-gram adds to the mean; ``threshold`` is the least accepted score."""
+    """``scores[bucket]`` are the class scores that one n-gram adds to the mean; ``threshold`` is the least accepted score.
+
+    ``familiar[bucket]`` is the log of how much more often than chance an n-gram stands in some known language.  Texts whose
+    mean is below ``least_familiar`` are in none of them, however much likelier one is than the others.
+    """
 
     languages: list[str]
     scores: np.ndarray
     bias: np.ndarray
+    familiar: np.ndarray
+    least_familiar: float = -np.inf
     temperature: float = 1.0
     threshold: float = 0.0
     known: dict[str, int] = field(default_factory=dict, repr=False)
     sums: list[np.ndarray] = field(default_factory=list, repr=False)
 
-    def logits(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Class scores of each text, and whether it has a letter."""
+    def logits(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Class scores of each text, how familiar it is, and whether it has a letter."""
         words = [text.lower().split() for text in texts]
         known = self.known
         if len(known) > REMEMBERED_WORDS or not self.sums:
             known.clear()
-            self.sums = [np.zeros((0, len(self.languages) + 1))]
+            self.sums = [np.zeros((0, len(self.languages) + 2))]
         new = [word for word in set().union(*words) if word not in known]
         rows, owners = word_buckets(new)
-        found = [np.bincount(owners, self.scores[rows, k], len(new)) for k in range(len(self.languages))]
+        found = [np.bincount(owners, column[rows], len(new)) for column in (*self.scores.T, self.familiar)]
         known.update(zip(new, range(len(known), len(known) + len(new))))
         self.sums = [np.concatenate([*self.sums, np.stack([*found, np.bincount(owners, minlength=len(new))], 1)])]
         total = np.array([self.sums[0][list(map(known.__getitem__, w))].sum(0) for w in words])
         lettered = total[:, -1] > 0
-        return self.bias + total[:, :-1] / np.maximum(total[:, -1:], 1), lettered
+        mean = total[:, :-1] / np.maximum(total[:, -1:], 1)
+        return self.bias + mean[:, :-1], mean[:, -1], lettered
 
-    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """Per text the likeliest language and its calibrated probability; ``und`` and 0 without a letter."""
-        logits, lettered = self.logits(texts)
+    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Per text the likeliest language, its calibrated probability and whether to accept it; ``und``, 0 and False without a letter."""
+        logits, familiar, lettered = self.logits(texts)
         p = softmax(logits / self.temperature)
-        best = p.argmax(1)
-        return [self.languages[b] if ok else UNKNOWN for b, ok in zip(best, lettered)], np.where(lettered, p.max(1), 0.0)
+        best, score = p.argmax(1), p.max(1)
+        accepted = lettered & (score >= self.threshold) & (familiar >= self.least_familiar)
+        return [self.languages[b] if ok else UNKNOWN for b, ok in zip(best, lettered)], np.where(lettered, score, 0.0), accepted
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -97,7 +105,8 @@ def fit(features: list[tuple[np.ndarray, np.ndarray]], labels: list[str], dims:
 
     The temperature makes the held-back probabilities fit; texts scoring below all but one
     in a thousand of the right ones held back are rejected, and never one scoring over one and a
-    half times chance: texts unlike any training text stay near chance.
+    half times chance: texts unlike any training text stay near chance.  Likewise, texts are rejected that are less
+    familiar than the middle of those held back by over one and a half times what all but one in a thousand are.
     """
     languages = sorted(set(labels))
     y = np.array([languages.index(label) for label in labels])
@@ -132,8 +141,15 @@ def fit(features: list[tuple[np.ndarray, np.ndarray]], labels: list[str], dims:
         train = random.permutation(train)
     table[~seen] = 0  # n-grams of no training text say nothing
     scores = table @ weights
-    model = LanguageModel(languages, scores, bias)
+    often = np.zeros((len(languages), BUCKETS))
+    for i in train:
+        often[y[i], x[i][0]] += x[i][1]
+    often /= np.maximum(often.sum(1, keepdims=True), 1)
+    familiar = np.log(often.max(0) * BUCKETS + 0.01)
+    model = LanguageModel(languages, scores, bias, familiar)
     if len(held) >= 20:
+        known = np.array([familiar[x[i][0]] @ x[i][1] for i in held])
+        model.least_familiar = float(np.median(known) - 1.5 * (np.median(known) - np.quantile(known, 0.001)))
         logits = np.array([(scores[x[i][0]] * x[i][1][:, None]).sum(0) + bias for i in held])
         right = lambda t: softmax(logits / t)[np.arange(len(held)), y[held]]
         model.temperature = float(min(np.geomspace(0.05, 5, 60), key=lambda t: -np.log(right(t) + 1e-12).mean()))
@@ -147,17 +163,15 @@ def train_language_model(documents: DataFrame, lang: Column, eligible: Column, r
 
     Each language gets an equal share of the rows, as far as it has them.
     """
-    labelled = documents.where(eligible & lang.isNotNull() & F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", lang.alias("lang"))
-    labelled = written(labelled, "labelled")
-    kinds = labelled.groupBy("lang").count().collect()  # one row per language
+    # Only these very rows teach: others may share their doc_id.
+    labelled = documents.where(eligible & lang.isNotNull() & F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    keys = written(labelled.select("doc_id", lang.alias("lang")).distinct(), "labelled")
+    kinds = keys.select("lang").distinct().count()
     if not kinds:
         return None
-    each = -(-rows // len(kinds))
-    first = None
-    for kind in kinds:
-        part = labelled.where(F.col("lang") == kind["lang"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(each)
-        first = part if first is None else first.unionByName(part)
-    chosen = documents.select("doc_id", "text").join(F.broadcast(first), "doc_id")  # at most ``rows`` ids
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    ids = keys.select("*", place.alias("place")).where(F.col("place") <= -(-rows // kinds)).orderBy("place", "lang").limit(rows)
+    chosen = labelled.select("doc_id", "text", lang.alias("lang")).join(F.broadcast(ids), ["doc_id", "lang"])  # at most ``rows`` ids
 
     def count(batches):
         for batch in batches:
@@ -186,8 +200,8 @@ def identify(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
 
     def rows(ids, texts):
         held = shared.value
-        names, scores = held.predict([t.decode("utf-8", "replace") for t in texts]) if held else ([UNKNOWN] * len(ids), np.zeros(len(ids)))
-        accepted = [name != UNKNOWN and score >= held.threshold for name, score in zip(names, scores)]
+        nothing = [UNKNOWN] * len(ids), np.zeros(len(ids)), np.zeros(len(ids), bool)
+        names, scores, accepted = held.predict([t.decode("utf-8", "replace") for t in texts]) if held else nothing
         return pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.int64()), pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(accepted, pa.bool_())],
             ["doc_id", "lang_pred", "score", "accepted"])
@@ -210,8 +224,7 @@ def only_accepted(documents: DataFrame, model: LanguageModel | None) -> DataFram
         for batch in batches:
             for at in range(0, batch.num_rows if held else 0, 500):
                 part = batch.slice(at, 500)
-                names, scores = held.predict([text or "" for text in part.column("text").to_pylist()])
-                yield part.filter(pa.array([name != UNKNOWN and score >= held.threshold for name, score in zip(names, scores)], pa.bool_()))
+                yield part.filter(pa.array(held.predict([text or "" for text in part.column("text").to_pylist()])[2]))
         if held:
             held.known.clear()
             held.sums.clear()

@@ -11,6 +11,30 @@ def test_held_out_documents_are_named_rightly(spark, root):
     assert right[0] > 0.98 and right[1] > 0.98
 
 
+# Everyday sentences in languages that the corpus doesn't have.
+UNSEEN = {
+    "pl": ["Wszyscy ludzie rodzą się wolni i równi.", "Dzisiaj rano poszliśmy na targ, żeby kupić warzywa i chleb.", "Pociąg odjeżdża za dziesięć minut."],
+    "fi": ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina.", "Tänään aamulla menimme torille ostamaan vihanneksia.", "Juna lähtee kymmenen minuutin kuluttua."],
+    "tr": ["Bütün insanlar hür ve eşit doğarlar.", "Bu sabah sebze ve ekmek almak için pazara gittik.", "Tren on dakika sonra ikinci perondan kalkıyor."],
+    "sw": ["Watu wote wamezaliwa huru, hadhi na haki zao ni sawa.", "Leo asubuhi tulikwenda sokoni kununua mboga.", "Treni itaondoka baada ya dakika kumi."],
+}
+
+
+def test_unseen_languages_are_rejected(spark, root):
+    documents = jobs.table(spark, root, "documents")
+    model = language.train_language_model(documents, F.col("lang"), ~language.held_out())
+    accepted = model.predict([text for texts in UNSEEN.values() for text in texts])[2]
+    assert accepted.mean() <= 0.1
+
+
+def test_training_takes_the_labelled_rows_only(spark):
+    rows = [(n, f"the {n} and of that {n}", "en") for n in range(40)] + [(n, f"der {n} und die nicht", "de") for n in range(40, 80)]
+    others = [(n, text, lang) for n in range(0, 80, 7) for text, lang in ((None, "en"), ("", "de"), ("12 !", None))]
+    frames = [spark.createDataFrame(r, "doc_id long, text string, lang string") for r in (rows, rows + others)]
+    first, second = (language.train_language_model(f, F.col("lang"), F.lit(True)) for f in frames)
+    assert first.languages == second.languages and (first.scores == second.scores).all()
+
+
 def test_texts_without_letters_are_rejected(spark):
     rows = [(n, f"the {n} and of that {n}", "en") for n in range(40)] + [(n, f"der {n} und die nicht", "de") for n in range(40, 80)]
     rows += [(90, None, "en"), (91, "", "de"), (92, "12 !! ", None), (93, "und der the", None), (94, "ДА", None), (95, "the and " * 50_000, None)]
