@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions import month_start, quarter_start, whole_days_between
 from cohortspark.operators import cohort as C
-from cohortspark.session import cut_lineage
+from cohortspark.session import cut_lineage, lasting_folder
 from cohortspark.sources import SourceTables, require_unique_lookups
 from cohortspark.sources.sql_file import sql_file_source
+from cohortspark.sources.versions import changed_rows, write_version
 
 
 def client_anchor_dates(spark: SparkSession, root: str, start: str = C.COHORT_START) -> DataFrame:
@@ -105,6 +106,32 @@ def write_first_year_cohort(spark: SparkSession, root: str, out_path: str, start
     return spark.read.parquet(out_path)
 
 
+def published_cohort(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The cohort table written as version 'latest' of the table under ``out_root``, as read back.
+
+    ``out_root`` defaults to a lasting folder of the source tables.  Running the job again replaces the version.
+    """
+    out_root = out_root or lasting_folder(spark, "first_year_cohort", root)
+    return write_version(cohort_from_tables(SourceTables(spark, root)), out_root, "latest")
+
+
+def cohort_restatement(spark: SparkSession, root: str, previous: str = "2020-10-01 00:00:00",
+                       current: str = "2021-01-01 00:00:00", out_root: str | None = None) -> DataFrame:
+    """Clients whose cohort row changed between two dates because of rows that arrived late.
+
+    The cohort table is built from what had arrived at each date, so a late shipment can move a client's anchor and
+    with it the whole first year.  Both are written as versions of the table under ``out_root``, named by their date,
+    and stay readable there; a rerun replaces them.
+    """
+    out_root = out_root or lasting_folder(spark, "cohort_versions", root)
+    before, after = (write_version(cohort_from_tables(SourceTables(spark, root, known_at=at)), out_root, at)
+                     for at in (previous, current))
+    changed = changed_rows(before, after, "client_id", ["anchor_ts", "shipment_count", "net_revenue", "revenue", "cost"])
+    return changed.select(
+        "client_id", "change", F.col("before.anchor_ts").alias("anchor_before"), F.col("after.anchor_ts").alias("anchor_after"),
+        F.col("before.revenue").alias("revenue_before"), F.col("after.revenue").alias("revenue_after"))
+
+
 COHORT_SQL_FILE = os.path.join(os.path.dirname(os.path.dirname(__file__)), "sql", "first_year_cohort.sql")
 
 

@@ -122,14 +122,17 @@ def feature_names(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([(i + 1, n) for i, n in enumerate(names)], "position int, feature string")
 
 
+def labelled_rows(m: DataFrame, label: str = "revenue") -> DataFrame:
+    """Id and segment of the modelling rows that a model can learn from or be tested on: those with a label."""
+    return m.where(F.col(label).isNotNull()).select(ROW_ID, "segment")
+
+
 def stratified_holdout_split(spark: SparkSession, root: str) -> DataFrame:
-    """30% of modelling rows held out for testing, spread over segments in proportion (seed 614)."""
-    m = modelling_rows(spark, root)
-    return stratified_split(m.select(ROW_ID, "segment"), ROW_ID, "segment")
+    """30% of modelling rows with a revenue held out for testing, spread over segments in proportion (seed 614)."""
+    return stratified_split(labelled_rows(modelling_rows(spark, root)), ROW_ID, "segment")
 
 
 def kfold_assignment(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """Training rows (not held out) assigned to k folds of near-equal size."""
-    m = modelling_rows(spark, root)
-    train = stratified_split(m.select(ROW_ID, "segment"), ROW_ID, "segment").where(~F.col("is_test"))
+    """Training rows (with a revenue, not held out) assigned to k folds of near-equal size."""
+    train = stratified_holdout_split(spark, root).where(~F.col("is_test"))
     return kfold(train.select(ROW_ID), ROW_ID, k)

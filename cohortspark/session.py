@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -77,6 +78,11 @@ def lasting_dir(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0]
 
 
+def lasting_folder(spark: SparkSession, name: str, root: str) -> str:
+    """Where later applications find what was made of the tables under ``root``; other tables have another folder."""
+    return f"{lasting_dir(spark)}/{name}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 _REMEMBERED: dict[tuple, object] = {}
 
 

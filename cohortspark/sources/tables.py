@@ -57,6 +57,10 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+#: When a row of a growing feed reached the warehouse.
+ARRIVED = {"shipments": "loaded_ts", "balances": "posted_ts", "import_bills": "filed_ts"}
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: a Parquet file or folder named ``name.parquet``."""
     return os.path.join(root, f"{name}.parquet") if "://" not in root else f"{root.rstrip('/')}/{name}.parquet"
@@ -73,9 +77,12 @@ class SourceTables:
     ``tables.shipments`` and ``tables["shipments"]`` both return the table read
     with its declared schema.  Nothing is scanned until an action runs.
     ``csv_lookups`` names headed CSV files to read instead of the tables of the same name.
+    With ``known_at`` (a time) the growing feeds hold only what had arrived before it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, csv_lookups: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, csv_lookups: Mapping[str, str] | None = None,
+                 known_at: str | None = None):
+        self.known_at = known_at
         self.spark = spark
         self.root = root
         self.csv_lookups = dict(csv_lookups or {})
@@ -86,7 +93,10 @@ class SourceTables:
         if name in self.csv_lookups:
             rows = read_csv_lookup(self.spark, self.csv_lookups[name])
             return rows.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name]])
-        return read_table(self.spark, self.root, name)
+        table = read_table(self.spark, self.root, name)
+        if self.known_at is not None and name in ARRIVED:
+            return table.where(F.col(ARRIVED[name]) < F.lit(self.known_at).cast("timestamp_ntz"))
+        return table
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:

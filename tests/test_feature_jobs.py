@@ -101,3 +101,13 @@ def test_split_quotas_and_folds(spark, root):
     sizes = np.bincount([r.fold for r in folds], minlength=5)
     assert sizes.max() - sizes.min() <= 1
     assert J.kfold_assignment(spark, root).orderBy("client_id").collect() == sorted(folds, key=lambda r: r.client_id)
+
+
+def test_clients_without_revenue_are_neither_held_out_nor_trained_on(spark, monkeypatch):
+    rows = [(i, i % 3, None if i % 10 == 0 else float(i)) for i in range(100)]
+    frame = spark.createDataFrame(rows, "client_id long, segment int, revenue double")
+    monkeypatch.setattr(J, "modelling_rows", lambda spark, root: frame)
+    split = {r.client_id: r.is_test for r in J.stratified_holdout_split(spark, "").collect()}
+    assert set(split) == {i for i, _, revenue in rows if revenue is not None} and sum(split.values()) == 27
+    folds = J.kfold_assignment(spark, "").collect()
+    assert {r.client_id for r in folds} == {i for i, test in split.items() if not test}
