@@ -32,6 +32,7 @@ from cohortspark.features.preprocess import Preprocessor, fit_preprocessor
 from cohortspark.features.transforms import interaction_names
 from cohortspark.models import linear as L
 from cohortspark.models import trees as TR
+from cohortspark.models.split import kfold
 
 SQRT_FEATURE = "prior_value_sqrt"
 LOG_LABEL = "_log_label"
@@ -349,3 +350,42 @@ def refit(rows: DataFrame, label: str, c: Candidate, seed: int = 614) -> FittedC
     if c.regressor == "random_forest":
         return FittedCandidate(c, pre, forest=TR.random_forest(c.min_split, seed).setLabelCol(label).fit(design))
     return FittedCandidate(c, pre, adaboost=TR.fit_adaboost(design, label, c.learning_rate, seed=seed))
+
+
+def choose_linear(rows: DataFrame, label: str, k: int = 5, seed: int = 614) -> FittedCandidate:
+    """The best of the searched linear, ridge and mean candidates by mean R-squared over ``k`` folds, fitted on all ``rows``.
+
+    A short search for jobs that train many models: preprocessing is fitted once, and every fold of every candidate
+    comes from one pass over the rows.  Candidates for the label's logarithm, which need another pass, are left out.
+    """
+    rows = rows.where(F.col(label).isNotNull())
+    pre = fit_preprocessor(rows)
+    cols, sets = _linear_layout(pre)
+    design = _linear_design(pre, kfold(rows, ROW_ID, k, seed), label)
+    grams = _grams(design, ["fold"], cols + [label, LOG_LABEL])
+    y = len(cols)
+
+    def mean_score(c: Candidate) -> float:
+        folds = [grams.get((f, False, c.func)) for f in range(k)]
+        if c.regressor != "mean" and (any(g is None for g in folds) or not c.alpha and folds[0][0, 0] < 2 * len(cols)):
+            return -math.inf  # too few rows for a fit without a penalty
+        idx = [] if c.regressor == "mean" else sets[(c.func, c.degree)][0]
+        scores = []
+        for held in [g for g in folds if g is not None]:
+            rest = sum(g for g in folds if g is not None) - held
+            if rest[0, 0] < 1:
+                return -math.inf
+            b, w = L.solve(rest, idx, y, c.alpha) if idx else (rest[0, 1 + y] / rest[0, 0], np.zeros(0))
+            scores.append(L.r2(*L.squared_error(held, idx, y, b, w)))
+        known = [s for s in scores if s is not None and math.isfinite(s)]
+        return sum(known) / len(known) if known and len(known) == len(scores) else -math.inf
+
+    candidates = [c for c in reference_grid() if c.regressor in ("linear", "ridge", "mean") and not c.log_target]
+    best = max(candidates, key=lambda c: (mean_score(c), c.regressor == "mean"))
+    whole = sum(grams[(f, False, best.func)] for f in range(k) if (f, False, best.func) in grams)
+    if best.regressor == "mean":
+        return FittedCandidate(best, pre, mean=float(whole[0, 1 + y] / whole[0, 0]))
+    idx, names = sets[(best.func, best.degree)]
+    b, w = L.solve(whole, idx, y, best.alpha)
+    names = [FUNCTION_FEATURE if n == SQRT_FEATURE else n for n in names]
+    return FittedCandidate(best, pre, linear=L.LinearFit(names, b, [float(x) for x in w]))

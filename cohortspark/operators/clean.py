@@ -115,6 +115,36 @@ def cleaning_steps(lookups: Lookups, as_of: str = AS_OF) -> list[tuple[str, Call
     ]
 
 
+FEATURE_COLUMNS = [c for c in MODELLING_COLUMNS if c not in ("client_id", "revenue", "net_revenue", "cost")]
+
+
+def describe_clients(clients: DataFrame, lookups: Lookups, keep: list[str]) -> DataFrame:
+    """The modelling features of any rows with the cohort table's columns, and the columns to ``keep``; no row is dropped."""
+    kept = [f"_keep_{c}" for c in keep]
+    df = clients.withColumns({k: F.col(c) for k, c in zip(kept, keep)})
+    row_wise = {"assign_sector", "bucket_territory", "partner_flags", "trade_role_flags", "bucket_lead_source"}
+    for name, step in cleaning_steps(lookups):
+        if name in row_wise:
+            df = step(df)
+    df = df.withColumn("segment", R.encode_segment("segment"))
+    return df.select(*[F.col(k).alias(c) for k, c in zip(kept, keep)], *[_model_column(df, c) for c in FEATURE_COLUMNS])
+
+
+def clean_at_dates(cohort: DataFrame, lookups: Lookups, dates: DataFrame) -> DataFrame:
+    """The modelling rows of several reference dates in one table: ``as_of`` and the columns of ``MODELLING_COLUMNS``.
+
+    For each row of ``dates`` (``as_of``, a short list) this gives what :func:`clean_cohort` gives for that date.
+    """
+    ages = (F.col("anchor_ts") >= shift_days(F.col("as_of"), -MAX_AGE_DAYS)) & (
+        F.col("anchor_ts") < shift_days(F.col("as_of"), -MIN_AGE_DAYS))
+    money = ["client_id", "net_revenue", "revenue", "cost"]
+    described = describe_clients(cohort.withColumn("raw_segment", F.col("segment")), lookups, [*money, "anchor_ts", "raw_segment"])
+    rows = described.where(F.col("net_revenue").isNotNull() & F.col("raw_segment").isNotNull()).join(F.broadcast(dates), ages)
+    rows = rows.withColumn("group", F.concat_ws("|", F.col("as_of").cast("string"), "raw_segment"))
+    kept = positive_or_null(trim_group_outliers(rows, "group")).where(F.col("segment").isNotNull())
+    return kept.select("as_of", *[_model_column(kept, c) for c in MODELLING_COLUMNS])
+
+
 def clean_stages(cohort: DataFrame, lookups: Lookups, as_of: str = AS_OF) -> list[tuple[str, DataFrame]]:
     """The frame after each cleaning step, starting with the input as ``cohort``."""
     frames = [("cohort", cohort)]

@@ -24,7 +24,7 @@ from cohortspark.models.metrics import measured_vs_predicted, regression_metrics
 from cohortspark.models.split import SEED, kfold, stratified_split
 from cohortspark.operators.select import select_target
 from cohortspark.plans.feature_jobs import modelling_rows
-from cohortspark.session import cut_lineage, lasting_dir, remember
+from cohortspark.session import cut_lineage, lasting_folder, remember
 
 TARGET = "revenue"
 FOLDS = 5
@@ -221,21 +221,16 @@ def measured_vs_predicted_bins(spark: SparkSession, root: str, bins: int = 20) -
     return measured_vs_predicted(cross_val_predictions(spark, root), TARGET, "prediction", bins)
 
 
-def _folder(spark: SparkSession, name: str) -> str:
-    """A folder that later applications find again, beside this one's checkpoints."""
-    return f"{lasting_dir(spark)}/{name}"
-
-
 def model_archive(spark: SparkSession, root: str, archive_root: str | None = None) -> DataFrame:
     """Save the refitted winner and its preprocessing as a new timestamped version."""
     run = run_search(spark, root)
-    return store.save_model(spark, run.winner, archive_root or _folder(spark, "model_archive"), f"{TARGET}_model_")
+    return store.save_model(spark, run.winner, archive_root or lasting_folder(spark, "model_archive", root), f"{TARGET}_model_")
 
 
-def archived_model_scoring(spark: SparkSession, root: str, archive_root: str | None = None,
-                           version: str | None = None) -> DataFrame:
-    """Score every modelling client with a named or the newest archived version (archiving one if none exists)."""
-    archive_root = archive_root or _folder(spark, "model_archive")
+def archived_model(spark: SparkSession, root: str, archive_root: str | None = None,
+                   version: str | None = None) -> S.FittedCandidate:
+    """A named or the newest archived model of these tables; without any, the training job archives one first."""
+    archive_root = archive_root or lasting_folder(spark, "model_archive", root)
     try:
         fitted = store.load_model(spark, archive_root, version)
     except FileNotFoundError:
@@ -243,13 +238,20 @@ def archived_model_scoring(spark: SparkSession, root: str, archive_root: str | N
             raise
         model_archive(spark, root, archive_root)
         fitted = store.load_model(spark, archive_root)
+    return fitted
+
+
+def archived_model_scoring(spark: SparkSession, root: str, archive_root: str | None = None,
+                           version: str | None = None) -> DataFrame:
+    """Score every modelling client with a named or the newest archived version (archiving one if none exists)."""
+    fitted = archived_model(spark, root, archive_root, version)
     rows = modelling_rows(spark, root)
     return fitted.predict(rows).select(ROW_ID, F.col(TARGET).cast("double").alias(TARGET), "prediction")
 
 
 def search_results_export(spark: SparkSession, root: str, export_root: str | None = None) -> DataFrame:
     """Write the search results, parameters as JSON text, as CSV to a folder named by target and time."""
-    export_root = export_root or _folder(spark, "cv_results")
+    export_root = export_root or lasting_folder(spark, "cv_results", root)
     summary = summarise(run_search(spark, root).results).withColumn("params", F.to_json("params"))
     path = f"{export_root.rstrip('/')}/{TARGET}_model_{dt.datetime.now().strftime('%Y-%m-%dT%H-%M-%S-%f')}"
     summary.coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
