@@ -132,8 +132,8 @@ def _grams(design: DataFrame, group_cols: list[str], columns: list[str]) -> dict
 
 
 def _score_log_candidates(design: DataFrame, label: str, fold: int, fits: list[tuple[int, list[str], float, np.ndarray]]
-                          ) -> dict[tuple[int, str], tuple[float, float]]:
-    """(candidate, role) -> (SSE on the original scale of ``exp(b + x.w)``, SST), for all log fits at once."""
+                          ) -> dict[tuple[int, str], tuple[float, float, int]]:
+    """(candidate, role) -> (SSE on the original scale of ``exp(b + x.w)``, SST, rows), for all log fits at once."""
     cols = sorted({c for _, cs, _, _ in fits for c in cs})
     pos = {c: i for i, c in enumerate(cols)}
     ids = [cid for cid, _, _, _ in fits]
@@ -167,7 +167,7 @@ def _score_log_candidates(design: DataFrame, label: str, fold: int, fits: list[t
     out = {}
     for r in agg.collect():
         sst = r.syy - r.sy * r.sy / r.n if r.n else 0.0
-        out[(r.cid, r.role)] = (r.sse, sst)
+        out[(r.cid, r.role)] = (r.sse, sst, r.n)
     return out
 
 
@@ -178,12 +178,13 @@ def _tree_design(pre: Preprocessor, rows: DataFrame, label: str) -> tuple[DataFr
     return TR.assemble(d, feats), feats
 
 
-def _r2_by_role(scored: DataFrame, label: str, fold: int) -> dict[str, float | None]:
+def _r2_by_role(scored: DataFrame, label: str, fold: int) -> dict[str, tuple[float | None, int]]:
+    """R-squared and predicted rows of the fold's test and train rows."""
     role = F.when(F.col("fold") == fold, "test").otherwise("train")
     y, p = F.col(label).cast("double"), F.col("prediction")
     agg = scored.groupBy(role.alias("role")).agg(F.sum((y - p) * (y - p)).alias("sse"),
-                                                 (F.var_pop(y) * F.count(F.lit(1))).alias("sst"))
-    return {r.role: L.r2(r.sse, r.sst) if r.sse is not None and not math.isnan(r.sse) else None
+                                                 (F.var_pop(y) * F.count(F.lit(1))).alias("sst"), F.count(p).alias("n"))
+    return {r.role: (L.r2(r.sse, r.sst) if r.sse is not None and not math.isnan(r.sse) else None, r.n)
             for r in agg.collect()}
 
 
@@ -195,6 +196,8 @@ class FoldScore:
     test_score: float | None
     fit_seconds: float
     score_seconds: float
+    scored_rows: int = 0
+    message: str | None = None  # why there is no score
 
 
 @dataclass
@@ -203,14 +206,15 @@ class SearchResult:
     scores: list[FoldScore] = field(default_factory=list)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """(candidate_id, regressor, params, fold, train_score, test_score, fit_seconds, score_seconds)."""
+        """(candidate_id, regressor, params, fold, train_score, test_score, fit_seconds, score_seconds, scored_rows, message)."""
         by_id = {c.candidate_id: c for c in self.candidates}
         rows = [(s.candidate_id, by_id[s.candidate_id].regressor, by_id[s.candidate_id].params, s.fold,
-                 _finite(s.train_score), _finite(s.test_score), s.fit_seconds, s.score_seconds)
+                 _finite(s.train_score), _finite(s.test_score), s.fit_seconds, s.score_seconds,
+                 s.scored_rows, s.message)
                 for s in sorted(self.scores, key=lambda s: (s.candidate_id, s.fold))]
         return spark.createDataFrame(rows, "candidate_id int, regressor string, params map<string,string>, fold int, "
                                            "train_score double, test_score double, fit_seconds double, "
-                                           "score_seconds double")
+                                           "score_seconds double, scored_rows long, message string")
 
 
 def _finite(x: float | None) -> float | None:
@@ -226,7 +230,8 @@ def _fold_linear(pre: Preprocessor, rows: DataFrame, label: str, fold: int, cand
     gram_seconds = time.perf_counter() - t0
     y_idx, log_idx = len(cols), len(cols) + 1
     out, log_fits, log_times = [], [], {}
-    for c in cands:
+
+    def fit(c: Candidate) -> None:
         t1 = time.perf_counter()
         gtr, gte = (grams.get((role, False, c.func)) for role in ("train", "test"))
         if c.regressor == "mean":
@@ -236,30 +241,37 @@ def _fold_linear(pre: Preprocessor, rows: DataFrame, label: str, fold: int, cand
                 sse, sst = L.squared_error(g, [], y_idx, b, np.zeros(0))
                 scores.append(L.r2(sse, sst))
             out.append(FoldScore(c.candidate_id, fold, scores[0], scores[1], gram_seconds / len(cands),
-                                 time.perf_counter() - t1))
-            continue
+                                 time.perf_counter() - t1, int(gte[0, 0])))
+            return
         idx, names = sets[(c.func, c.degree)]
         if c.log_target:
             # Log-target fits use the rows with a positive label only.
             b, w = L.solve(grams[("train", True, c.func)], idx, log_idx, c.alpha)
             log_fits.append((c.candidate_id, names, b, w))
             log_times[c.candidate_id] = time.perf_counter() - t1
-            continue
+            return
         b, w = L.solve(gtr, idx, y_idx, c.alpha)
         fit_s = time.perf_counter() - t1
         t2 = time.perf_counter()
         tr = L.r2(*L.squared_error(gtr, idx, y_idx, b, w))
         te = L.r2(*L.squared_error(gte, idx, y_idx, b, w))
         out.append(FoldScore(c.candidate_id, fold, tr, te, fit_s + gram_seconds / len(cands),
-                             time.perf_counter() - t2))
+                             time.perf_counter() - t2, int(gte[0, 0])))
+
+    for c in cands:
+        start = time.perf_counter()
+        try:
+            fit(c)
+        except (np.linalg.LinAlgError, KeyError, TypeError) as error:  # no solution, or no row to fit or score
+            out.append(FoldScore(c.candidate_id, fold, None, None, time.perf_counter() - start, 0.0, message=repr(error)))
     if log_fits:
         t3 = time.perf_counter()
         scored = _score_log_candidates(design, label, fold, log_fits)
         per = (time.perf_counter() - t3) / len(log_fits)
         for cid, _, _, _ in log_fits:
-            tr = L.r2(*scored[(cid, "train")]) if (cid, "train") in scored else None
-            te = L.r2(*scored[(cid, "test")]) if (cid, "test") in scored else None
-            out.append(FoldScore(cid, fold, tr, te, log_times[cid] + gram_seconds / len(cands), per))
+            (tr, _), (te, rows_scored) = (
+                (L.r2(sse, sst), n) for sse, sst, n in (scored.get((cid, role), (0.0, 0.0, 0)) for role in ("train", "test")))
+            out.append(FoldScore(cid, fold, tr, te, log_times[cid] + gram_seconds / len(cands), per, rows_scored))
     return out
 
 
@@ -277,9 +289,10 @@ def _fold_tree(pre: Preprocessor, rows: DataFrame, label: str, fold: int, c: Can
         fit_s = time.perf_counter() - t0
         t1 = time.perf_counter()
         r2s = _r2_by_role(predict(design), label, fold)
-        return FoldScore(c.candidate_id, fold, r2s.get("train"), r2s.get("test"), fit_s, time.perf_counter() - t1)
-    except Exception:
-        return FoldScore(c.candidate_id, fold, None, None, time.perf_counter() - t0, 0.0)
+        (train_r2, _), (test_r2, n) = (r2s.get(role, (None, 0)) for role in ("train", "test"))
+        return FoldScore(c.candidate_id, fold, train_r2, test_r2, fit_s, time.perf_counter() - t1, n)
+    except Exception as error:  # one failed fit doesn't end the search; the candidate is listed with its message
+        return FoldScore(c.candidate_id, fold, None, None, time.perf_counter() - t0, 0.0, message=repr(error)[:2000])
 
 
 def grid_search(rows: DataFrame, label: str, candidates: list[Candidate] | None = None, k: int = 5,

@@ -105,9 +105,10 @@ def training_split(spark: SparkSession, root: str, label: str = TARGET, seed: in
     return cut_lineage(train.unionByName(test))
 
 
-def summarise(results: DataFrame, k: int = FOLDS) -> DataFrame:
+def summarise(results: DataFrame, k: int | None = None) -> DataFrame:
     """Per candidate: params, per-fold scores, mean and population std of train and test R-squared,
     mean timings and the rank by mean test score (ties share the lowest rank)."""
+    k = k or FOLDS
     per = results.groupBy("candidate_id", "regressor", "params").agg(
         *[F.max(F.when(F.col("fold") == f, F.col("test_score"))).alias(f"split{f}_test_score") for f in range(k)],
         *[F.max(F.when(F.col("fold") == f, F.col("train_score"))).alias(f"split{f}_train_score") for f in range(k)],
@@ -118,6 +119,8 @@ def summarise(results: DataFrame, k: int = FOLDS) -> DataFrame:
         F.avg("fit_seconds").alias("mean_fit_time"), F.stddev_pop("fit_seconds").alias("std_fit_time"),
         F.avg("score_seconds").alias("mean_score_time"), F.stddev_pop("score_seconds").alias("std_score_time"),
         F.count("test_score").alias("scored_folds"),
+        F.when(F.count("test_score") == k, F.sum("scored_rows")).otherwise(0).alias("scored_rows"),
+        F.first("message", ignorenulls=True).alias("message"),
     )
     # One row per candidate: a bounded table, so a global ranking window is fine.
     w = Window.orderBy(F.desc_nulls_last("mean_test_score"))
@@ -157,12 +160,31 @@ def cv_results_summary(spark: SparkSession, root: str) -> DataFrame:
     return summarise(run_search(spark, root).results)
 
 
+def candidate_settings(candidates: list[S.Candidate]) -> list[tuple]:
+    """What a candidate is made of; its setting is the penalty, learning rate or least share of rows to split a node."""
+    setting = {"ridge": "alpha", "adaboost": "learning_rate", "random_forest": "min_split"}
+    return [(c.candidate_id, c.regressor, c.degree, c.func, c.log_target,
+             float(getattr(c, setting[c.regressor])) if c.regressor in setting else 0.0, c.scaled) for c in candidates]
+
+
+def model_grid_search_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every candidate with its settings, the rows that it was scored on, its mean scores and its rank."""
+    run = run_search(spark, root)
+    settings = spark.createDataFrame(
+        candidate_settings(run.candidates),
+        "candidate_id int, regressor string, degree int, value_transform string, log_target boolean, setting double, scaled boolean")
+    scores = summarise(run.results).select(
+        "candidate_id", "scored_rows", F.col("mean_train_score").alias("mean_train_r2"),
+        F.col("mean_test_score").alias("mean_test_r2"), F.col("rank_test_score").alias("test_rank"))
+    return settings.join(scores, "candidate_id").drop("candidate_id")
+
+
 class FailedCandidates(RuntimeError):
     """Raised when a search candidate failed on some fold."""
 
 
 def failed_candidates(summary: DataFrame, k: int = FOLDS) -> DataFrame:
-    return summary.where(F.col("scored_folds") < k).select("candidate_id", "regressor", "params", "scored_folds")
+    return summary.where(F.col("scored_folds") < k).select("candidate_id", "regressor", "params", "scored_folds", "message")
 
 
 def failed_candidates_check(spark: SparkSession, root: str) -> DataFrame:

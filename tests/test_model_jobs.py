@@ -144,12 +144,34 @@ def test_a_negative_value_is_left_out_only_where_its_root_is_taken(spark, small_
 def test_summary_ranks_ties_alike_and_lists_failed_folds(spark):
     # Made-up scores: candidates 0 and 1 tie, candidate 2 failed on one fold.
     scores = {0: (0.2, 0.4), 1: (0.4, 0.2), 2: (0.9, None), 3: (0.1, 0.1)}
-    rows = [(c, "linear", {"alpha": str(c)}, f, s, s, 1.0, 1.0) for c, of in scores.items() for f, s in enumerate(of)]
+    rows = [(c, "linear", {"alpha": str(c)}, f, s, s, 1.0, 1.0, 5 * (s is not None), None if s is not None else "no solution") for c, of in scores.items() for f, s in enumerate(of)]
     results = spark.createDataFrame(rows, "candidate_id int, regressor string, params map<string,string>, fold int, train_score double, "
-                                          "test_score double, fit_seconds double, score_seconds double")
+                                          "test_score double, fit_seconds double, score_seconds double, scored_rows long, message string")
     summary = J.summarise(results, k=2)
     got = {r.candidate_id: r for r in summary.collect()}
     assert [got[c].rank_test_score for c in range(4)] == [1, 1, 4, 3]
     assert math.isclose(got[0].mean_test_score, 0.3) and math.isclose(got[0].std_test_score, 0.1)
     assert got[2].mean_test_score is None
-    assert [r.candidate_id for r in J.failed_candidates(summary, k=2).collect()] == [2]
+    assert [(r.candidate_id, r.message) for r in J.failed_candidates(summary, k=2).collect()] == [(2, "no solution")]
+    assert [got[c].scored_rows for c in range(4)] == [10, 10, 0, 10]
+
+
+def test_a_failed_linear_fit_is_listed_and_the_search_goes_on(spark, small_root, monkeypatch):
+    solve = L.solve
+
+    def failing(g, features, label, alpha=0.0):
+        if alpha == 2:
+            raise np.linalg.LinAlgError("made to fail")
+        return solve(g, features, label, alpha)
+
+    monkeypatch.setattr(L, "solve", failing)
+    train = J.training_split(spark, small_root, k=2).where(~F.col("is_test"))
+    grid = [c for c in S.reference_grid() if c.degree == 1 and c.func == "identity" and c.alpha in (1, 2)]
+    run = J.ModelRun(None, S.grid_search(train, "revenue", grid, k=2).table(spark), None, None, grid)
+    failed = J.failed_candidates(J.summarise(run.results, k=2), k=2).collect()
+    assert {r.candidate_id for r in failed} == {c.candidate_id for c in grid if c.alpha == 2}
+    assert all("made to fail" in r.message for r in failed)
+    monkeypatch.setattr(J, "run_search", lambda *a: run)
+    monkeypatch.setattr(J, "FOLDS", 2)
+    scores = J.model_grid_search_scores(spark, small_root).collect()
+    assert len(scores) == len(grid) and all((r.scored_rows == 0) == (r.setting == 2.0) for r in scores)
