@@ -10,8 +10,8 @@ fold, and:
   quadratic forms, log-target candidates by one extra Arrow pass that scores
   all of them at once;
 * the mean baseline is the intercept-only model of the same pass;
-* forest and boosting candidates are MLlib fits, submitted from a small
-  thread pool so several fold fits share the cluster at once.
+* forest and boosting candidates of all folds grow together, one tree level
+  per pass over the binned rows (:mod:`cohortspark.models.trees`).
 """
 
 from __future__ import annotations
@@ -173,19 +173,7 @@ def _score_log_candidates(design: DataFrame, label: str, fold: int, fits: list[t
 
 def _tree_design(pre: Preprocessor, rows: DataFrame, label: str) -> tuple[DataFrame, list[str]]:
     unscaled = Preprocessor(pre.medians, None, "identity", 2, pre.indicators, pre.dropped_correlated)
-    d = unscaled.transform(rows, keep=[ROW_ID, "fold", label])
-    feats = unscaled.feature_names()
-    return TR.assemble(d, feats), feats
-
-
-def _r2_by_role(scored: DataFrame, label: str, fold: int) -> dict[str, tuple[float | None, int]]:
-    """R-squared and predicted rows of the fold's test and train rows."""
-    role = F.when(F.col("fold") == fold, "test").otherwise("train")
-    y, p = F.col(label).cast("double"), F.col("prediction")
-    agg = scored.groupBy(role.alias("role")).agg(F.sum((y - p) * (y - p)).alias("sse"),
-                                                 (F.var_pop(y) * F.count(F.lit(1))).alias("sst"), F.count(p).alias("n"))
-    return {r.role: (L.r2(r.sse, r.sst) if r.sse is not None and not math.isnan(r.sse) else None, r.n)
-            for r in agg.collect()}
+    return unscaled.transform(rows, keep=[ROW_ID, "fold", label]), unscaled.feature_names()
 
 
 @dataclass
@@ -275,24 +263,54 @@ def _fold_linear(pre: Preprocessor, rows: DataFrame, label: str, fold: int, cand
     return out
 
 
-def _fold_tree(pre: Preprocessor, rows: DataFrame, label: str, fold: int, c: Candidate, seed: int) -> FoldScore:
-    design, _ = _tree_design(pre, rows, label)
-    train = design.where(F.col("fold") != fold)
-    t0 = time.perf_counter()
-    try:
-        if c.regressor == "random_forest":
-            model = TR.random_forest(c.min_split, seed).setLabelCol(label).fit(train)
-            predict = model.transform
-        else:
-            ab = TR.fit_adaboost(train, label, c.learning_rate, seed=seed)
-            predict = ab.predict
-        fit_s = time.perf_counter() - t0
-        t1 = time.perf_counter()
-        r2s = _r2_by_role(predict(design), label, fold)
-        (train_r2, _), (test_r2, n) = (r2s.get(role, (None, 0)) for role in ("train", "test"))
-        return FoldScore(c.candidate_id, fold, train_r2, test_r2, fit_s, time.perf_counter() - t1, n)
-    except Exception as error:  # one failed fit doesn't end the search; the candidate is listed with its message
-        return FoldScore(c.candidate_id, fold, None, None, time.perf_counter() - t0, 0.0, message=repr(error)[:2000])
+def _setting(c: Candidate) -> float:
+    return c.learning_rate if c.regressor == "adaboost" else c.min_split
+
+
+def _fit_trees(blocks, designs: dict, regressor: str, settings: list[float], seed: int) -> dict:
+    """(design, setting) -> fitted trees."""
+    if regressor == "adaboost":
+        return TR.fit_boosting(blocks, designs, settings)
+    return TR.fit_forests(blocks, designs, settings, seed=seed)
+
+
+def _tree_scores(pres: list[Preprocessor], rows: DataFrame, label: str, cands: list[Candidate], seed: int) -> list[FoldScore]:
+    """All folds of all forest and boosting candidates; the time of a joint fit is shared evenly among its scores."""
+    designs, parts = {}, []
+    with ThreadPoolExecutor(max_workers=len(pres)) as pool:
+        def design(f: int):
+            table, features = _tree_design(pres[f], rows, label)
+            return TR.bin_rows(table, f, features, label, ROW_ID, F.col("fold") == f)
+
+        for f, (found, packed) in enumerate(pool.map(design, range(len(pres)))):
+            designs[f] = found
+            parts.append(packed)
+    blocks = TR.load_blocks(parts)
+
+    def family(regressor: str) -> list[FoldScore]:
+        members = [c for c in cands if c.regressor == regressor]
+        share = 1 / (len(members) * len(pres))
+        t0 = time.perf_counter()
+        try:
+            fitted = _fit_trees(blocks, designs, regressor, [_setting(c) for c in members], seed)
+            t1 = time.perf_counter()
+            sums = TR.r2_scores(blocks, fitted) if fitted else {}
+        except Exception as error:  # a failed fit doesn't end the search; its candidates are listed with the message
+            spent = (time.perf_counter() - t0) * share
+            return [FoldScore(c.candidate_id, f, None, None, spent, 0.0, message=repr(error)[:2000])
+                    for c in members for f in range(len(pres))]
+        out = []
+        for c, f in itertools.product(members, range(len(pres))):
+            (train, _), (test, n) = ((L.r2(sse, sst) if m else None, m) for sse, sst, m in (
+                sums.get(((f, _setting(c)), held), (0.0, 0.0, 0)) for held in (False, True)))
+            out.append(FoldScore(c.candidate_id, f, train, test, (t1 - t0) * share, (time.perf_counter() - t1) * share, n,
+                                 None if n else "no row to fit or score"))
+        return out
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        found = list(pool.map(family, sorted({c.regressor for c in cands})))
+    blocks.unpersist()
+    return [score for scores in found for score in scores]
 
 
 def grid_search(rows: DataFrame, label: str, candidates: list[Candidate] | None = None, k: int = 5,
@@ -305,11 +323,11 @@ def grid_search(rows: DataFrame, label: str, candidates: list[Candidate] | None
         linear = [c for c in candidates if c.regressor in ("linear", "ridge", "mean")]
         trees = [c for c in candidates if c.regressor in ("adaboost", "random_forest")]
         jobs = [pool.submit(_fold_linear, pres[f], rows, label, f, linear) for f in range(k)]
-        jobs += [pool.submit(_fold_tree, pres[f], rows, label, f, c, seed) for f in range(k) for c in trees]
+        if trees:
+            jobs.append(pool.submit(_tree_scores, pres, rows, label, trees, seed))
         result = SearchResult(candidates)
         for j in jobs:
-            got = j.result()
-            result.scores.extend(got if isinstance(got, list) else [got])
+            result.scores.extend(j.result())
     return result
 
 
@@ -323,8 +341,7 @@ class FittedCandidate:
     pre: Preprocessor
     linear: L.LinearFit | None = None
     mean: float | None = None
-    forest: object | None = None
-    adaboost: TR.AdaBoostModel | None = None
+    trees: TR.Ensemble | None = None
 
     def predict(self, df: DataFrame) -> DataFrame:
         """``df`` with a ``prediction`` column added."""
@@ -340,9 +357,8 @@ class FittedCandidate:
             pred = F.exp(fitted) if c.log_target else fitted
             return d.select(*back, pred.alias("prediction"))
         unscaled = Preprocessor(self.pre.medians, None, "identity", 2, self.pre.indicators, self.pre.dropped_correlated)
-        d = TR.assemble(unscaled.transform(wide, keep=kept), unscaled.feature_names())
-        scored = self.forest.transform(d) if self.forest is not None else self.adaboost.predict(d)
-        return scored.select(*back, "prediction")
+        d = self.trees.predict(unscaled.transform(wide, keep=kept), unscaled.feature_names())
+        return d.select(*back, "prediction")
 
 
 def refit(rows: DataFrame, label: str, c: Candidate, seed: int = 614) -> FittedCandidate:
@@ -359,10 +375,12 @@ def refit(rows: DataFrame, label: str, c: Candidate, seed: int = 614) -> FittedC
         b, w = L.solve(g, idx, len(cols) + (1 if c.log_target else 0), c.alpha)
         names = [FUNCTION_FEATURE if n == SQRT_FEATURE else n for n in names]
         return FittedCandidate(c, pre, linear=L.LinearFit(names, b, [float(x) for x in w]))
-    design, _ = _tree_design(pre, rows.withColumn("fold", F.lit(0)), label)
-    if c.regressor == "random_forest":
-        return FittedCandidate(c, pre, forest=TR.random_forest(c.min_split, seed).setLabelCol(label).fit(design))
-    return FittedCandidate(c, pre, adaboost=TR.fit_adaboost(design, label, c.learning_rate, seed=seed))
+    table, features = _tree_design(pre, rows.withColumn("fold", F.lit(0)), label)
+    design, packed = TR.bin_rows(table, 0, features, label, ROW_ID)
+    blocks = TR.load_blocks([packed])
+    fitted = _fit_trees(blocks, {0: design}, c.regressor, [_setting(c)], seed)
+    blocks.unpersist()
+    return FittedCandidate(c, pre, trees=fitted[0, _setting(c)])
 
 
 def choose_linear(rows: DataFrame, label: str, k: int = 5, seed: int = 614) -> FittedCandidate:

@@ -1,8 +1,7 @@
 """The model archive: timestamped versions of a fitted candidate, and an index to find them.
 
-A version folder holds ``meta`` (JSON: candidate, preprocessing, linear
-coefficients or mean, boosting vote weights) and, for tree models, the MLlib
-models.  Every save appends one row to ``_versions`` (a Parquet table), so
+A version folder holds ``meta`` (JSON: candidate, preprocessing, and linear
+coefficients, mean or trees).  Every save appends one row to ``_versions`` (a Parquet table), so
 the newest version is found with a query rather than a file listing.
 Version names carry no colons, which Hadoop paths do not accept.
 """
@@ -13,7 +12,6 @@ import datetime as dt
 import json
 from dataclasses import asdict
 
-from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,13 +36,8 @@ def save_model(spark: SparkSession, fitted: FittedCandidate, root: str, prefix:
         "preprocessor": json.loads(fitted.pre.to_json()),
         "linear": asdict(fitted.linear) if fitted.linear else None,
         "mean": fitted.mean,
-        "adaboost_weights": fitted.adaboost.weights if fitted.adaboost else None,
+        "trees": fitted.trees.as_dict() if fitted.trees else None,
     }
-    if fitted.forest is not None:
-        fitted.forest.write().save(f"{path}/forest")
-    if fitted.adaboost is not None:
-        for i, tree in enumerate(fitted.adaboost.trees):
-            tree.write().save(f"{path}/tree_{i:03d}")
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("errorifexists").text(
         f"{path}/meta")
     row = spark.createDataFrame(
@@ -79,10 +72,6 @@ def load_model(spark: SparkSession, root: str, version: str | None = None) -> Fi
     fitted = FittedCandidate(cand, pre, mean=meta["mean"])
     if meta["linear"]:
         fitted.linear = L.LinearFit(**meta["linear"])
-    if cand.regressor == "random_forest":
-        fitted.forest = RandomForestRegressionModel.load(f"{path}/forest")
-    if cand.regressor == "adaboost":
-        weights = meta["adaboost_weights"]
-        fitted.adaboost = TR.AdaBoostModel(
-            [DecisionTreeRegressionModel.load(f"{path}/tree_{i:03d}") for i in range(len(weights))], weights)
+    if meta["trees"]:
+        fitted.trees = TR.Ensemble.from_dict(meta["trees"])
     return fitted

@@ -1,121 +1,401 @@
-"""Tree regressors: a random forest from MLlib and AdaBoost.R2 built from MLlib trees.
-
-AdaBoost.R2 (Drucker, 1997) with linear loss: each round fits a depth-limited
-regression tree on the current row weights, scales absolute errors by their
-maximum, and stops when the weighted error reaches 0 or 0.5.  Otherwise the
-tree votes with ``rate * ln(1 / beta)``, ``beta = E / (1 - E)``, and weights
-are multiplied by ``beta ** ((1 - loss) * rate)``.  Rows carry weights
-instead of being resampled.  The ensemble predicts the weighted median of the
-trees' predictions, computed per row with SQL array functions.
+"""Regression trees grown from histograms: AdaBoost.R2 and random forests, for all folds of a search at once.
+
+Features are cut into bins at quantiles of the training rows, and the binned rows are packed into blocks of numbers.
+One pass over the blocks adds up, for every tree that is growing, the weights and labels per bin of its open nodes.
+The sums of one tree meet in one task, which picks the best splits, and only those return.  So a level of all trees
+of a search costs one pass, and what moves depends on nodes and bins, not on rows.
+
+No row weights are stored.  Each pass derives them anew, for boosting from the trees so far and for a forest from a
+hash of the row's key.  A lost executor costs a reread of its blocks, and results don't depend on the partitions.
+
+AdaBoost.R2 (Drucker, 1997) with linear loss: each round fits a depth-limited tree on the current row weights, scales
+absolute errors by their maximum, and stops when the weighted error reaches 0 or 0.5.  Otherwise the tree votes with
+``rate * ln(1 / beta)``, ``beta = E / (1 - E)``, and weights are multiplied by ``beta ** ((1 - loss) * rate)``.  The
+ensemble predicts the weighted median of its trees.  A forest draws rows with replacement and predicts the mean.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, RandomForestRegressor
+import numpy as np
+import pandas as pd
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.session import cut_lineage
 
-FEATURES = "features"
+CUTS = 255
 ROWS_PER_PARTITION = 100_000
+SUMS_PER_TASK = 2_000_000
+LEAF = -1
+
+
+@dataclass
+class Tree:
+    """A tree as parallel lists: node i sends ``x[feature] <= threshold`` to node ``left[i]``, the rest to the next one."""
 
+    feature: list[int] = field(default_factory=lambda: [LEAF])
+    cut: list[int] = field(default_factory=lambda: [0])
+    threshold: list[float] = field(default_factory=lambda: [0.0])
+    left: list[int] = field(default_factory=lambda: [0])
+    value: list[float] = field(default_factory=lambda: [0.0])
+    rows: list[int] = field(default_factory=lambda: [0])
 
-def assemble(df: DataFrame, feature_cols: list[str], out: str = FEATURES) -> DataFrame:
-    """Adds the feature vector used by MLlib estimators."""
-    return VectorAssembler(inputCols=feature_cols, outputCol=out, handleInvalid="keep").transform(df)
+    def split(self, node: int, feature: int, cut: int, threshold: float, values: tuple[float, float]) -> list[int]:
+        """Turns a leaf into a split; returns its two new leaves."""
+        self.feature[node], self.cut[node], self.threshold[node] = feature, cut, threshold
+        self.left[node] = first = len(self.value)
+        for value in values:
+            for column, start in ((self.feature, LEAF), (self.cut, 0), (self.threshold, 0.0), (self.left, 0),
+                                  (self.value, value), (self.rows, 0)):
+                column.append(start)
+        return [first, first + 1]
+
+    def leaves(self, x: np.ndarray, binned: bool = False, min_rows: int = 0) -> np.ndarray:
+        """The node where each row of ``x`` ends, if only nodes of at least ``min_rows`` rows may split."""
+        feature, left = np.array(self.feature), np.array(self.left)
+        bound = np.array(self.cut if binned else self.threshold)
+        splits = (feature != LEAF) & (np.array(self.rows) >= min_rows)
+        node = np.zeros(len(x), dtype=np.int64)
+        moving = np.arange(len(x))
+        while True:
+            moving = moving[splits[node[moving]]]
+            if not len(moving):
+                return node
+            at = node[moving]
+            node[moving] = left[at] + ~(x[moving, feature[at]] <= bound[at])
+
+    def predict(self, x: np.ndarray, binned: bool = False, min_rows: int = 0) -> np.ndarray:
+        return np.array(self.value)[self.leaves(x, binned, min_rows)]
+
+
+@dataclass
+class Ensemble:
+    """Trees with votes predict their weighted median, trees without votes their mean."""
 
+    trees: list[Tree]
+    votes: list[float] | None = None
+    min_rows: int = 0
 
-def random_forest(min_split_fraction: float, seed: int = 614, trees: int = 100) -> RandomForestRegressor:
-    """Bootstrapped trees on all features; a node needs about ``min_split_fraction`` of the rows to split.
+    def score(self, x: np.ndarray, binned: bool = False) -> np.ndarray:
+        each = np.column_stack([t.predict(x, binned, self.min_rows) for t in self.trees])
+        if self.votes is None:
+            return each.mean(axis=1)
+        order = np.argsort(each, axis=1, kind="stable")
+        reached = np.cumsum(np.array(self.votes)[order], axis=1)
+        middle = np.argmax(reached >= 0.5 * reached[:, -1:], axis=1)
+        row = np.arange(len(x))
+        return each[row, order[row, middle]]
+
+    def predict(self, df: DataFrame, features: list[str], out: str = "prediction") -> DataFrame:
+        """Adds ``out`` to ``df``, which holds the feature columns in the order of the fit."""
+        def batch(x: pd.Series) -> pd.Series:
+            return pd.Series(self.score(np.stack(x.to_numpy())) if len(x) else [], dtype="float64")
+
+        return df.withColumn(out, F.pandas_udf(batch, "double")(_vector(features)))
+
+    def as_dict(self) -> dict:
+        return {"trees": [vars(t) for t in self.trees], "votes": self.votes, "min_rows": self.min_rows}
+
+    @staticmethod
+    def from_dict(state: dict) -> "Ensemble":
+        return Ensemble([Tree(**t) for t in state["trees"]], state["votes"], state["min_rows"])
+
+
+def _vector(features: list[str]):
+    return F.array(*[F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(math.nan)) for c in features])
+
+
+# Binned rows -------------------------------------------------------------------------------------
+
+@dataclass
+class Block:
+    """Binned rows of one design; rows with ``test`` set are scored but never learned from."""
 
-    MLlib bounds the size of a child rather than of the node being split, so
-    each child must hold half the wanted fraction.
+    design: int
+    codes: np.ndarray
+    y: np.ndarray
+    keys: np.ndarray
+    test: np.ndarray
+
+
+@dataclass
+class Design:
+    """One table to learn from: its features, and where each of them is cut."""
+
+    features: list[str]
+    cuts: list[list[float]]
+    train_rows: int
+
+    def starts(self) -> np.ndarray:
+        """The first bin of each feature, and the number of all bins."""
+        return np.cumsum([0] + [len(c) + 1 for c in self.cuts])
+
+
+def _few_values(train: DataFrame, features: list[str], most: int) -> dict[int, list[float]]:
+    """Position -> every value of the features that have at most ``most`` different ones."""
+    def distinct(batches):
+        seen = [np.zeros(0) for _ in features]
+        for pdf in batches:
+            x = np.stack(pdf["x"].to_numpy()) if len(pdf) else np.zeros((0, len(features)))
+            seen = [old if len(old) > most else np.union1d(old, v[~np.isnan(v)])[:most + 1] for old, v in zip(seen, x.T)]
+        for i, values in enumerate(seen):
+            yield pd.DataFrame({"feature": i, "value": values})
+
+    found = train.select(_vector(features).alias("x")).mapInPandas(distinct, "feature int, value double").distinct()
+    sizes = found.groupBy("feature").count().where(F.col("count") <= most)
+    out: dict[int, list[float]] = {}
+    for r in found.join(F.broadcast(sizes), "feature").collect():  # at most ``most`` values a feature
+        out.setdefault(r.feature, []).append(r.value)
+    return {i: sorted(v) for i, v in out.items()}
+
+
+def bin_rows(df: DataFrame, number: int, features: list[str], label: str, key: str, test=None,
+             cuts: int = CUTS) -> tuple[Design, DataFrame]:
+    """The design of ``df`` and its packed rows.  Missing values lie above every cut.
+
+    A feature with at most ``cuts`` different training values is cut at each of them, others at training quantiles.
     """
-    return RandomForestRegressor(
-        featuresCol=FEATURES, numTrees=trees, maxDepth=30, featureSubsetStrategy="all", bootstrap=True,
-        subsamplingRate=1.0, minWeightFractionPerNode=min_split_fraction / 2, seed=seed, maxBins=64,
-    )
+    test = F.lit(False) if test is None else test
+    train = df.where(~test)
+    n = train.count()
+    few = _few_values(train, features, cuts)
+    many = [c for i, c in enumerate(features) if n and i not in few]
+    quantiles = dict(zip(many, train.approxQuantile(many, [i / cuts for i in range(cuts + 1)], 0.1 / cuts))) if many else {}
+    bounds = [few.get(i) or sorted(set(quantiles.get(c, []))) for i, c in enumerate(features)]
+
+    def pack(batches):
+        for pdf in batches:
+            if len(pdf):
+                x = np.stack(pdf["x"].to_numpy())
+                codes = np.column_stack([np.searchsorted(b, x[:, i]) for i, b in enumerate(bounds)]).astype(np.uint16)
+                yield pd.DataFrame({"design": [number], "codes": [codes.tobytes()], "y": [pdf["y"].to_numpy(float).tobytes()],
+                                    "keys": [pdf["k"].to_numpy(np.int64).tobytes()], "test": [pdf["test"].to_numpy(bool).tobytes()]})
+
+    rows = df.select(_vector(features).alias("x"), F.col(label).cast("double").alias("y"), F.xxhash64(key).alias("k"),
+                     test.alias("test")).repartition(max(1, math.ceil(n / ROWS_PER_PARTITION)), "k")
+    return Design(features, bounds, n), rows.mapInPandas(pack, "design int, codes binary, y binary, keys binary, test binary")
+
+
+def _unpack(row) -> Block:
+    y = np.frombuffer(row.y)
+    return Block(row.design, np.frombuffer(row.codes, np.uint16).reshape(len(y), -1), y,
+                 np.frombuffer(row.keys, np.uint64), np.frombuffer(row.test, bool))
 
 
+def load_blocks(parts: list[DataFrame]) -> RDD:
+    """The packed rows of all designs, checkpointed and kept for the many passes of a fit."""
+    return cut_lineage(reduce(DataFrame.union, parts)).rdd.map(_unpack).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+# Row weights -------------------------------------------------------------------------------------
+
 @dataclass
-class AdaBoostModel:
-    """Fitted boosting rounds: one tree and one vote weight per round."""
-
-    trees: list[DecisionTreeRegressionModel] = field(default_factory=list)
-    weights: list[float] = field(default_factory=list)
-
-    def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
-        """Adds ``out``: the vote-weighted median of the trees' predictions."""
-        cur = df
-        names = []
-        for i, tree in enumerate(self.trees):
-            name = f"_ab_p{i}"
-            cur = tree.copy().setPredictionCol(name).setFeaturesCol(FEATURES).transform(cur)
-            names.append(name)
-        votes = F.array(*[F.struct(F.col(n).alias("p"), F.lit(float(w)).alias("w"))
-                          for n, w in zip(names, self.weights)])
-        total = float(sum(self.weights))
-        ordered = F.array_sort(votes)
-        running = F.transform(ordered, lambda x, i: F.struct(
-            x["p"].alias("p"),
-            F.aggregate(F.slice(ordered, 1, i + 1), F.lit(0.0), lambda acc, y: acc + y["w"]).alias("c")))
-        median = F.element_at(F.filter(running, lambda x: x["c"] >= F.lit(0.5 * total)), 1)["p"]
-        return cur.withColumn(out, median).drop(*names)
-
-
-def fit_adaboost(df: DataFrame, label: str, learning_rate: float, rounds: int = 50, depth: int = 3,
-                 seed: int = 614, checkpoint_every: int = 10) -> AdaBoostModel:
-    """AdaBoost.R2 with linear loss over ``df`` (which holds ``features`` and the label)."""
-    rows = df.select(FEATURES, F.col(label).cast("double").alias("_y")).withColumn("_w", F.lit(1.0))
-    # Each round runs several small jobs over the same rows: size the partitions to the data
-    # (about ROWS_PER_PARTITION rows each) so small tables do not pay for many idle tasks.
-    parts = max(1, math.ceil(rows.count() / ROWS_PER_PARTITION))
-    data = cut_lineage(rows.repartition(parts))
-    model = AdaBoostModel()
-    # Rows of the previous round stay cached until the current round's rows are built from them.
-    previous: DataFrame | None = None
-    for r in range(rounds):
-        tree = DecisionTreeRegressor(featuresCol=FEATURES, labelCol="_y", weightCol="_w", maxDepth=depth,
-                                     seed=seed + r).fit(data)
-        if previous is not None:
-            previous.unpersist()
-            previous = None
-        scored = tree.setPredictionCol("_p").transform(data).withColumn("_e", F.abs(F.col("_p") - F.col("_y")))
-        # Losses are errors over their maximum, so one pass gives the maximum and both weighted sums.
-        s = scored.agg(F.max("_e").alias("emax"), F.sum(F.col("_w") * F.col("_e")).alias("we"),
-                       F.sum("_w").alias("w")).collect()[0]
-        emax = s.emax or 0.0
-        loss = F.col("_e") / F.lit(emax) if emax > 0 else F.col("_e")
-        error = ((s.we or 0.0) / emax if emax > 0 else (s.we or 0.0)) / s.w if s.w else 0.0
-        if error <= 0:
-            model.trees.append(tree)
-            model.weights.append(1.0)
-            break
-        if error >= 0.5:
-            if not model.trees:
-                model.trees.append(tree)
-                model.weights.append(1.0)
-            break
-        beta = error / (1.0 - error)
-        model.trees.append(tree)
-        model.weights.append(learning_rate * math.log(1.0 / beta))
-        if r == rounds - 1:
+class Boosting:
+    """The rounds of one AdaBoost.R2 fit so far; ``steps`` holds each round's largest error and beta."""
+
+    rate: float
+    trees: list[Tree] = field(default_factory=list)
+    votes: list[float] = field(default_factory=list)
+    steps: list[tuple[float, float]] = field(default_factory=list)
+    done: bool = False
+
+    def weigh(self, block: Block) -> np.ndarray:
+        weight = (~block.test).astype(float)
+        for tree, (worst, beta) in zip(self.trees, self.steps):
+            loss = np.abs(tree.predict(block.codes, binned=True) - block.y) / worst
+            weight *= beta ** ((1.0 - np.minimum(loss, 1.0)) * self.rate)
+        return weight
+
+    def add_round(self, tree: Tree, worst: float, weighted: float, total: float) -> None:
+        """Takes a grown tree with its largest error, weighted sum of errors and sum of weights."""
+        error = weighted / worst / total if worst > 0 else 0.0
+        self.done = error <= 0 or error >= 0.5
+        if error <= 0 or (error >= 0.5 and not self.trees):
+            self.trees, self.votes = self.trees + [tree], self.votes + [1.0]
+        elif not self.done:
+            beta = error / (1.0 - error)
+            self.trees.append(tree)
+            self.votes.append(self.rate * math.log(1.0 / beta))
+            self.steps.append((worst, beta))
+
+
+@dataclass
+class Draw:
+    """Rows drawn with replacement: each row's count is Poisson with mean 1, from a hash of its key and ``seed``."""
+
+    seed: int
+
+    def weigh(self, block: Block) -> np.ndarray:
+        x = block.keys ^ np.uint64(self.seed * 0x9E3779B97F4A7C15 % 2**64)
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+        chance = (x ^ (x >> np.uint64(31))) / 2.0**64
+        upto = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(15)])
+        return np.searchsorted(upto, chance, side="right") * ~block.test
+
+
+# Growing -----------------------------------------------------------------------------------------
+
+@dataclass
+class Growing:
+    """A tree under construction: where its rows come from and which leaves may still split."""
+
+    design: int
+    weights: Boosting | Draw
+    min_rows: int = 2
+    tree: Tree = field(default_factory=Tree)
+    open: list[int] = field(default_factory=lambda: [0])
+
+
+def _sums(block: Block, job: Growing, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per open node: weight and weighted label by bin; rows and weighted squared label."""
+    weight = job.weights.weigh(block)
+    slot = np.full(len(job.tree.value), -1)
+    slot[job.open] = np.arange(len(job.open))
+    at = slot[job.tree.leaves(block.codes, binned=True)]
+    use = np.flatnonzero((at >= 0) & (weight > 0))
+    at, w, y = at[use], weight[use], block.y[use]
+    nodes, bins = len(job.open), int(starts[-1])
+    place = (at[:, None] * bins + starts[:-1] + block.codes[use]).ravel()
+    wide = block.codes.shape[1]
+    by_bin = [np.bincount(place, np.repeat(v, wide), nodes * bins).reshape(nodes, bins) for v in (w, w * y)]
+    return np.stack(by_bin), np.stack([np.bincount(at, minlength=nodes), np.bincount(at, w * y * y, nodes)])
+
+
+def _best_splits(sums: tuple[np.ndarray, np.ndarray], starts: np.ndarray, min_rows: int) -> list[tuple]:
+    """Per node (rows, mean, split); a split is (feature, cut, mean left, mean right), or None where nothing is gained."""
+    (weight, label), (rows, squares) = sums
+    first, size = starts[:-1], np.diff(starts)
+
+    def below(v: np.ndarray) -> np.ndarray:
+        running = np.cumsum(v, axis=1)
+        return running - np.repeat(running[:, first] - v[:, first], size, axis=1)
+
+    w, s = weight[:, :size[0]].sum(axis=1, keepdims=True), label[:, :size[0]].sum(axis=1, keepdims=True)
+    wl, sl = below(weight), below(label)
+    wr, sr = w - wl, s - sl
+    least = 1e-12 * w
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = np.where((wl > least) & (wr > least), wl * wr / w * (sl / wl - sr / wr) ** 2, 0.0)
+    gain[:, starts[1:] - 1] = 0.0
+    out = []
+    for i, b in enumerate(np.argmax(gain, axis=1)):
+        split = None
+        if rows[i] >= min_rows and gain[i, b] > 1e-12 * squares[i]:
+            feature = int(np.searchsorted(starts, b, side="right")) - 1
+            split = (feature, int(b - starts[feature]), float(sl[i, b] / wl[i, b]), float(sr[i, b] / wr[i, b]))
+        out.append((int(rows[i]), float(s[i, 0] / w[i, 0]) if w[i, 0] else 0.0, split))
+    return out
+
+
+def _add(a: tuple, b: tuple) -> tuple:
+    return a[0] + b[0], a[1] + b[1]
+
+
+def grow(blocks: RDD, designs: dict[int, Design], jobs: dict, depth: int) -> None:
+    """Grows the trees of ``jobs`` in place, one level of all of them per pass, by at most ``depth`` levels.
+
+    Designs that fill no more than a partition each have all sums of a tree in one place, so nothing is shuffled.
+    """
+    together = all(d.train_rows <= ROWS_PER_PARTITION for d in designs.values())
+    starts = {d: design.starts() for d, design in designs.items()}
+    for _ in range(depth):
+        active = {k: j for k, j in jobs.items() if j.open}
+        if not active:
+            return
+
+        def measure(part, active=active):
+            for block in part:
+                for k, j in active.items():
+                    if j.design == block.design:
+                        yield k, _sums(block, j, starts[j.design])
+
+        def choose(item, rules={k: (j.design, j.min_rows) for k, j in active.items()}):
+            design, min_rows = rules[item[0]]
+            return item[0], _best_splits(item[1], starts[design], min_rows)
+
+        def settle(part, active=active):
+            here = list(part)
+            for k, j in active.items():
+                sums = [_sums(block, j, starts[j.design]) for block in here if block.design == j.design]
+                if sums:
+                    yield choose((k, reduce(_add, sums)))
+
+        cells = sum(len(j.open) * int(starts[j.design][-1]) for j in active.values())
+        tasks = min(len(active), math.ceil(cells / SUMS_PER_TASK))
+        splits = blocks.mapPartitions(settle) if together else blocks.mapPartitions(measure).reduceByKey(_add, tasks).map(choose)
+        found = dict(splits.collect())
+        for k, job in active.items():
+            leaves, job.open = job.open, []
+            for node, (rows, mean, split) in zip(leaves, found.get(k, [])):
+                job.tree.rows[node], job.tree.value[node] = rows, mean
+                if split:
+                    feature, cut, *means = split
+                    job.open += job.tree.split(node, feature, cut, designs[job.design].cuts[feature][cut], tuple(means))
+
+
+def fit_boosting(blocks: RDD, designs: dict[int, Design], rates: list[float], rounds: int = 50,
+                 depth: int = 3) -> dict[tuple[int, float], Ensemble]:
+    """AdaBoost.R2 for every design and learning rate, all of them a round at a time."""
+    chains = {(d, r): Boosting(r) for d, design in designs.items() for r in rates if design.train_rows}
+    for _ in range(rounds):
+        jobs = {k: Growing(k[0], chain) for k, chain in chains.items() if not chain.done}
+        if not jobs:
             break
-        updated = scored.withColumn("_w", F.col("_w") * F.pow(F.lit(beta), (F.lit(1.0) - loss) * learning_rate))
-        updated = updated.select(FEATURES, "_y", "_w")
-        if data.storageLevel.useMemory or data.storageLevel.useDisk:
-            previous = data
-        # Each fit reads its rows several times: cache them, and cut the lineage into the reliable
-        # checkpoint folder every few rounds so a lost executor replays at most that many rounds.
-        data = cut_lineage(updated) if (r + 1) % checkpoint_every == 0 else updated.persist(StorageLevel.MEMORY_AND_DISK)
-    if previous is not None:
-        previous.unpersist()
-    if data.storageLevel.useMemory or data.storageLevel.useDisk:
-        data.unpersist()
-    return model
+        grow(blocks, designs, jobs, depth)
+
+        def errors(part, jobs=jobs):
+            total = {}
+            for block in part:
+                for k, j in jobs.items():
+                    if j.design == block.design and not block.test.all():
+                        weight = j.weights.weigh(block)
+                        error = np.abs(j.tree.predict(block.codes, binned=True) - block.y)
+                        worst, weighted, all_weight = total.get(k, (0.0, 0.0, 0.0))
+                        total[k] = (max(worst, float(error[~block.test].max())), weighted + float(weight @ error),
+                                    all_weight + float(weight.sum()))
+            return total.items()
+
+        found = {}
+        for k, sums in blocks.mapPartitions(errors).collect():  # three numbers per chain and partition
+            found.setdefault(k, []).append(sums)
+        for k, sums in found.items():
+            worst, weighted, total = zip(*sums)
+            chains[k].add_round(jobs[k].tree, max(worst), sum(weighted), sum(total))
+    return {k: Ensemble(c.trees, c.votes) for k, c in chains.items()}
+
+
+def fit_forests(blocks: RDD, designs: dict[int, Design], shares: list[float], trees: int = 100, depth: int = 30,
+                seed: int = 614) -> dict[tuple[int, float], Ensemble]:
+    """Forests for every design and least share of the rows that a node needs to split.
+
+    Trees that differ in that share alone are the same up to where they stop, so each is grown once, for the smallest.
+    """
+    def least(design: Design, share: float) -> int:
+        return max(2, math.ceil(share * design.train_rows))
+
+    jobs = {(d, t): Growing(d, Draw(seed + t), least(design, min(shares)))
+            for d, design in designs.items() for t in range(trees) if design.train_rows}
+    grow(blocks, designs, jobs, depth)
+    return {(d, share): Ensemble([jobs[d, t].tree for t in range(trees)], None, least(design, share))
+            for d, design in designs.items() if design.train_rows for share in shares}
+
+
+def r2_scores(blocks: RDD, models: dict[tuple[int, object], Ensemble]) -> dict[tuple, tuple[float, float, int]]:
+    """(model key, is test) -> (squared error, squared deviation from the mean, rows), for all models in one pass."""
+    def partial(part):
+        for block in part:
+            for k, model in models.items():
+                if k[0] == block.design:
+                    error = (model.score(block.codes, binned=True) - block.y) ** 2
+                    for test in (False, True):
+                        y = block.y[block.test == test]
+                        yield (k, test), np.array([error[block.test == test].sum(), len(y), y.sum(), (y * y).sum()])
+
+    found = blocks.mapPartitions(partial).reduceByKey(lambda a, b: a + b, min(len(models), blocks.context.defaultParallelism))
+    return {k: (float(sse), float(yy - s * s / n) if n else 0.0, int(n)) for k, (sse, n, s, yy) in found.collect()}

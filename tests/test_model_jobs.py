@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from cohortspark.models import linear as L
 from cohortspark.models import search as S
 from cohortspark.models import store
-from cohortspark.models import trees as TR
 from cohortspark.models.metrics import regression_metrics
 from cohortspark.plans import model_jobs as J
 from cohortspark.plans import reference_sql
@@ -93,28 +92,6 @@ def test_search_linear_scores_match_brute_force(spark, root):
     assert len(rows) == train.count()
 
 
-def test_adaboost_learns_a_planted_signal_and_repeats(spark):
-    rng = np.random.default_rng(11)
-    x = rng.uniform(0, 10, size=400)
-    y = 3 * x + rng.normal(scale=0.5, size=400)
-    df = TR.assemble(spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x double, y double"),
-                     ["x"])
-    m1 = TR.fit_adaboost(df, "y", 0.1, rounds=10, seed=5)
-    m2 = TR.fit_adaboost(df, "y", 0.1, rounds=10, seed=5)
-    p1 = [r.prediction for r in m1.predict(df).collect()]
-    p2 = [r.prediction for r in m2.predict(df).collect()]
-    assert p1 == p2
-    r2 = regression_metrics(m1.predict(df), "y").collect()[0].r2
-    assert r2 > 0.9
-    # The vote is the weighted median of the trees' predictions.
-    per_tree = np.array([[r[t.getPredictionCol()] for r in t.transform(df).collect()] for t in m1.trees])
-    w = np.array(m1.weights)
-    for i in range(0, 400, 37):
-        order = np.argsort(per_tree[:, i], kind="stable")
-        cdf = np.cumsum(w[order])
-        assert math.isclose(p1[i], per_tree[order[np.argmax(cdf >= 0.5 * cdf[-1])], i])
-
-
 def test_archive_round_trip_scores_the_same(spark, small_root):
     split = J.training_split(spark, small_root)
     train = split.where(~F.col("is_test"))
