@@ -8,8 +8,8 @@ can be given explicitly.
 
 from __future__ import annotations
 
-import datetime as dt
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -222,8 +222,6 @@ def cross_val_predictions(spark: SparkSession, root: str, k: int = 3) -> DataFra
 
 
 def _cross_val_predictions(spark: SparkSession, root: str, k: int) -> DataFrame:
-    from concurrent.futures import ThreadPoolExecutor
-
     run = run_search(spark, root)
     test = cut_lineage(kfold(run.split.where(F.col("is_test")).drop("fold"), ROW_ID, k, SEED))
     with ThreadPoolExecutor(max_workers=k) as pool:
@@ -274,12 +272,18 @@ def archived_model_scoring(spark: SparkSession, root: str, archive_root: str | N
 def search_results_export(spark: SparkSession, root: str, export_root: str | None = None) -> DataFrame:
     """Write the search results, parameters as JSON text, as CSV to a folder named by target and time."""
     export_root = export_root or lasting_folder(spark, "cv_results", root)
-    summary = summarise(run_search(spark, root).results).withColumn("params", F.to_json("params"))
-    path = f"{export_root.rstrip('/')}/{TARGET}_model_{dt.datetime.now().strftime('%Y-%m-%dT%H-%M-%S-%f')}"
-    summary.coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
+    path = write_search_results(run_search(spark, root).results, export_root, TARGET)
     return spark.read.option("header", True).csv(path).withColumn("folder", F.lit(path))
 
 
+def write_search_results(results: DataFrame, export_root: str, label: str) -> str:
+    """Write the summary of a search as CSV; returns its new folder, named by target and time."""
+    path = f"{export_root.rstrip('/')}/{store.version_name(f'{label}_model_')}"
+    summarise(results).withColumn("params", F.to_json("params")).coalesce(1).write.mode("errorifexists").option(
+        "header", True).csv(path)
+    return path
+
+
 def revenue_model_selection(spark: SparkSession, root: str, archive_root: str | None = None,
                             export_root: str | None = None) -> DataFrame:
     """End-to-end training: split, search, stop on failed candidates, refit, hold-out scores, archive, export."""
@@ -299,8 +303,6 @@ def revenue_model_selection(spark: SparkSession, root: str, archive_root: str |
 def _family_holdout(spark: SparkSession, root: str, regressor: str, setting: str) -> DataFrame:
     """Each candidate of one regressor family refitted on all training rows and scored on the hold-out,
     next to its cross-validated mean test R-squared."""
-    from concurrent.futures import ThreadPoolExecutor
-
     run = run_search(spark, root)
     train = run.split.where(~F.col("is_test"))
     test = run.split.where(F.col("is_test")).drop("fold")
@@ -329,3 +331,45 @@ def adaboost_revenue_model(spark: SparkSession, root: str) -> DataFrame:
 def random_forest_revenue_model(spark: SparkSession, root: str) -> DataFrame:
     """Random forests (100 trees) per minimum split fraction: hold-out predictions and CV score."""
     return _family_holdout(spark, root, "random_forest", "min_split_fraction")
+
+
+# Comparison of targets -------------------------------------------------------------------------
+
+def usable_candidates(split: DataFrame, label: str, candidates: list[S.Candidate]) -> list[S.Candidate]:
+    """All candidates, or those that take no logarithm where some row's label is not positive."""
+    lowest = split.agg(F.min(label)).collect()[0][0]
+    return candidates if lowest is not None and lowest > 0 else [c for c in candidates if not c.log_target]
+
+
+def target_model_comparison(spark: SparkSession, root: str, targets: list[str] | None = None,
+                            candidates: list[S.Candidate] | None = None, archive_root: str | None = None,
+                            export_root: str | None = None) -> DataFrame:
+    """How well revenue, cost and net revenue can be predicted: the training job run for each, side by side.
+
+    Rows without the target are left out, and the other money columns are never features.  Each winner is archived in a
+    folder of its target, and each search's results are written under target and time.  ``baseline_r2`` is the score
+    of predicting the training mean.  An unknown target raises ValueError before anything is trained.
+    """
+    targets = targets or TARGETS
+    rows = modelling_rows(spark, root)
+    for label in targets:
+        select_target(rows, TARGETS, label)
+
+    def compare(label: str) -> tuple:
+        usable = usable_candidates(rows, label, candidates or S.reference_grid())
+        whole_grid = candidates is None and len(usable) == len(S.reference_grid())
+        run = run_search(spark, root, label, None if whole_grid else usable)
+        store.save_model(spark, run.winner, f"{archive_root or lasting_folder(spark, 'target_models', root)}/{label}",
+                         f"{label}_model_")
+        write_search_results(run.results, export_root or lasting_folder(spark, "cv_results", root), label)
+        counts = run.split.agg(F.count("*").alias("rows"), F.count_if("is_test").alias("test"),
+                               F.avg(F.when(~F.col("is_test"), F.col(label).cast("double"))).alias("mean")).collect()[0]
+        scores = regression_metrics(run.holdout, label).collect()[0]
+        baseline = regression_metrics(run.holdout.withColumn("prediction", F.lit(counts.mean)), label).collect()[0]
+        return (label, counts.rows, counts.test, len(usable), run.winner.candidate.regressor, scores.r2, scores.max_error,
+                baseline.r2)
+
+    with ThreadPoolExecutor(max_workers=len(targets)) as pool:
+        found = list(pool.map(compare, targets))
+    return spark.createDataFrame(found, "target string, input_rows long, test_rows long, candidates int, regressor string, "
+                                        "r2 double, max_error double, baseline_r2 double")

@@ -152,3 +152,28 @@ def test_a_failed_linear_fit_is_listed_and_the_search_goes_on(spark, small_root,
     monkeypatch.setattr(J, "FOLDS", 2)
     scores = J.model_grid_search_scores(spark, small_root).collect()
     assert len(scores) == len(grid) and all((r.scored_rows == 0) == (r.setting == 2.0) for r in scores)
+
+
+def test_targets_are_compared_archived_and_exported(spark, root, tmp_path):
+    grid = [c for c in S.reference_grid() if c.regressor == "mean" or c.regressor == "ridge" and c.alpha == 10]
+    archive, export = str(tmp_path / "archive"), str(tmp_path / "export")
+    got = {r.target: r for r in J.target_model_comparison(spark, root, ["cost", "net_revenue"], grid, archive, export).collect()}
+    assert set(got) == {"cost", "net_revenue"}
+    rows = J.modelling_rows(spark, root)
+    for label, r in got.items():
+        n, lowest = rows.agg(F.count(label), F.min(label)).first()
+        assert (r.input_rows, r.test_rows) == (n, math.ceil(0.3 * n))
+        assert r.candidates == (len(grid) if lowest > 0 else sum(not c.log_target for c in grid))
+        assert r.baseline_r2 <= 1e-12 and r.max_error >= 0
+        winner = store.load_model(spark, f"{archive}/{label}")
+        assert winner.candidate.regressor == r.regressor
+        assert not {"revenue", "cost", "net_revenue"} & set(winner.pre.feature_names())
+        assert any(name.startswith(f"{label}_model_") for name in os.listdir(export))
+    with pytest.raises(ValueError, match="profit"):
+        J.target_model_comparison(spark, root, ["revenue", "profit"], grid, archive, export)
+
+
+def test_no_logarithm_is_taken_where_a_target_is_not_positive(spark):
+    grid = S.reference_grid()
+    for values, expected in (([1.0, 2.0], 63), ([0.0, 2.0], 35), ([-1.0, 2.0], 35)):
+        assert len(J.usable_candidates(spark.createDataFrame([(v,) for v in values], "cost double"), "cost", grid)) == expected
