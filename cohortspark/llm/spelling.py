@@ -115,7 +115,8 @@ def near_words(words: DataFrame) -> DataFrame:
         rows = words.select("word", "n").mapInArrow(run, "word string, n long, last int, keys array<string>")
         return rows.select("word", "n", "last", F.explode("keys").alias("key")).withColumn("key", F.xxhash64("key"))
 
-    found = keyed(False).toDF("near", "near_n", "near_last", "key")
+    # Every word has many keys, which estimates from the size of ``words`` miss: neither side is to be broadcast.
+    found = keyed(False).toDF("near", "near_n", "near_last", "key").hint("merge")
     pairs = keyed(True).join(found, "key").where((F.col("last") <= F.col("near_last")) & (F.levenshtein("word", "near", 1) == 1))
     one_way = pairs.select("word", "n", "near", "near_n")
     other_way = pairs.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
@@ -135,7 +136,8 @@ def spelling_variants(documents: DataFrame, min_length: int = 7, min_count: int
     near = near_words(words).groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
     enough = -F.col("best.less") >= times * F.col("n")
-    linked = written(words.join(near, "word", "left").select(
+    # Compressed files of words are small beside what a broadcast of them takes, so these joins are merges too.
+    linked = written(words.join(near.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"),
         F.when(enough, F.col("best.near")).alias("form"), F.when(enough, -F.col("best.less")).alias("form_n")), "forms")
     # Each form is at least ``times`` as frequent as the last, so chains are short; every pass doubles what is followed.
@@ -145,5 +147,5 @@ def spelling_variants(documents: DataFrame, min_length: int = 7, min_count: int
     roots = linked.where("form is not null").select("word", F.col("form").alias("root"))
     for _ in range(max(longest - 1, 0).bit_length()):
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        roots = written(roots.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root")), "roots")
-    return linked.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+        roots = written(roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root")), "roots")
+    return linked.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

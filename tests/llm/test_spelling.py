@@ -60,3 +60,11 @@ def test_short_words_and_empty_tables(spark):
     assert spelling.spelling_variants(empty).collect() == []
     with pytest.raises(ValueError):
         spelling.spelling_variants(empty, min_length=3)
+
+
+def test_tables_that_grow_with_the_vocabulary_are_never_broadcast(spark, capsys):
+    frame = spark.createDataFrame([("straight", 20), ("straigth", 2), ("straigh", 1)], "word string, n long")
+    spelling.near_words(frame).explain()
+    spelling.spelling_variants(spark.createDataFrame([(1, "straight " * 20 + "straigh straigh")], "doc_id long, text string")).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
