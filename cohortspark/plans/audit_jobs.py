@@ -93,8 +93,9 @@ def company_name_form(name: str) -> str:
 def import_match_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per account, the import bills that are its own by consignee name, by confirmed match, and by both.
 
-    Accounts with the same names share one list of bills, so a name that many accounts carry is
-    not paired with each of its bills again for every account.
+    Bills are counted once per name, and an account adds up the counts of its names.  So no account is
+    paired with the bills of a name, of which both can be very many.  What a bill with several consignees
+    adds too often, to accounts with several of their names, is taken off again.
     """
     @F.pandas_udf("string")
     def form(names: pd.Series) -> pd.Series:
@@ -102,16 +103,32 @@ def import_match_audit(spark: SparkSession, root: str) -> DataFrame:
 
     t = SourceTables(spark, root)
     account_forms = t.companies.where(F.col("account_id").isNotNull()).select("account_id", form("company_name").alias("form")).where("form != ''")
-    accounts = written(account_forms.groupBy("account_id").agg(
-        F.array_join(F.sort_array(F.collect_set("form")), "\n").alias("names")), "account-names")
-    names = accounts.select("names").distinct().select("names", F.explode(F.split("names", "\n")).alias("form"))
-    bills = t.import_bills.select("bill_id", "consignee").distinct().select("bill_id", form("consignee").alias("form")).where("form != ''")
-    by_name = written(bills.join(names, "form").select("names", "bill_id").distinct(), "bills-by-name")
+    names = written(account_forms.distinct(), "account-names")
+    bills = written(t.import_bills.select("bill_id", "consignee").distinct().select(
+        "bill_id", form("consignee").alias("form")).where("form != ''").distinct(), "bill-names")
+
+    by_name = names.join(bills.groupBy("form").agg(F.count(F.lit(1)).alias("bills")), "form").select("account_id", "bills")
+    again = counted_again(names, bills).select("account_id", (-F.col("bills")).alias("bills"))
+    named = by_name.unionByName(again).groupBy("account_id").agg(F.sum("bills").alias("name_bills"))
 
     by_match = t.matches.where("is_confirmed").select("account_id", "bill_id").distinct()
-    matched = by_match.join(accounts, "account_id", "left").join(
-        by_name.withColumn("named", F.lit(1)), ["names", "bill_id"], "left").groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("match_bills"), F.count("named").alias("both_bills"))
-    named = accounts.join(by_name.groupBy("names").agg(F.count(F.lit(1)).alias("name_bills")), "names").drop("names")
+    both = by_match.join(bills, "bill_id").join(names, ["account_id", "form"], "left_semi").select("account_id", "bill_id").distinct()
+    matched = by_match.groupBy("account_id").agg(F.count(F.lit(1)).alias("match_bills")).join(
+        both.groupBy("account_id").agg(F.count(F.lit(1)).alias("both_bills")), "account_id", "left")
     counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("name_bills", "match_bills", "both_bills")]
     return named.join(matched, "account_id", "full").join(t.accounts, "account_id", "left_semi").select("account_id", *counts)
+
+
+def counted_again(names: DataFrame, bills: DataFrame) -> DataFrame:
+    """``account_id, bills``: for each name but the first that an account shares with the same bills, the number of these bills.
+
+    ``names`` (``account_id, form``) and ``bills`` (``bill_id, form``) have distinct rows.
+    """
+    def pairs(rows: DataFrame, key: str) -> DataFrame:
+        return rows.join(rows.select(key, F.col("form").alias("later")), key).where("form < later")
+
+    several = bills.groupBy("bill_id").agg(F.sort_array(F.collect_set("form")).alias("forms")).where(F.size("forms") > 1)
+    alike = several.groupBy("forms").agg(F.count(F.lit(1)).alias("bills")).select(
+        F.sha2(F.array_join("forms", "\n"), 256).alias("alike"), "forms", "bills")
+    shared = pairs(names, "account_id").join(pairs(alike.select("alike", F.explode("forms").alias("form")), "alike"), ["form", "later"])
+    return shared.select("account_id", "alike", "later").distinct().join(alike.select("alike", "bills"), "alike")

@@ -3,9 +3,12 @@ import tempfile
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import types as T
 
 from cohortspark.plans import audit_jobs, cleaning_jobs, reference_sql
+from cohortspark.session import written
 from cohortspark.sources import SourceTables
+from cohortspark.sources.tables import SCHEMAS
 from tests.oracle import assert_same_rows
 
 
@@ -44,6 +47,28 @@ def test_import_match_audit_equals_pairing_everything(spark, request, folder):
     assert {r.account_id: tuple(r)[1:] for r in rows} == expected and len(rows) == len(expected)
 
 
+def test_import_match_audit_never_pairs_accounts_with_all_bills_of_a_name(spark, monkeypatch):
+    # Made-up names: every account has its own name and one that all share.
+    folder, n = tempfile.mkdtemp(prefix="audit-", dir="/tmp"), 300
+    tables = {
+        "accounts": [(f"a{i}",) for i in range(n)],
+        "companies": [(2 * i + own, f"a{i}", f"Trader {i}" if own else "Harbour Ltd") for i in range(n) for own in (0, 1)],
+        "import_bills": [(i, 1, "HARBOUR") for i in range(n)] + [(i, 2, f"trader {i}") for i in range(0, n, 3)] + [(n, 1, "Trader 0")],
+        "matches": [(f"a{i}", i + 1, True) for i in range(n)],
+    }
+    columns = {"accounts": ["account_id"], "companies": ["client_id", "account_id", "company_name"],
+               "import_bills": ["bill_id", "line_no", "consignee"], "matches": ["account_id", "bill_id", "is_confirmed"]}
+    for name, rows in tables.items():
+        given = SCHEMAS[name]
+        spark.createDataFrame([dict(zip(columns[name], row)) for row in rows], T.StructType(
+            [T.StructField(f.name, f.dataType) for f in given])).write.parquet(f"{folder}/{name}.parquet")
+    sizes = []
+    monkeypatch.setattr(audit_jobs, "written", lambda df, name: sizes.append(df.count()) or written(df, name))
+    found = {r.account_id: tuple(r)[1:] for r in audit_jobs.import_match_audit(spark, folder).collect()}
+    assert found == {f"a{i}": (n + (i == 0), 1, int(i + 1 < n)) for i in range(n)}
+    assert max(sizes) <= 2 * n
+
+
 def test_sector_lookups_can_come_from_csv_files(spark, root):
     folder = tempfile.mkdtemp(prefix="lookups-", dir="/tmp")
     paths = {}
