@@ -133,3 +133,19 @@ def test_one_label_no_rows_and_stored_trees(spark):
         assert {r.prediction for r in again.predict(same, FEATURES).collect()} == {7.0}
     designs, blocks = fit(spark, same.where("false"))
     assert TR.fit_boosting(blocks, designs, [1.0]) == {} == TR.fit_forests(blocks, designs, [0.1])
+
+
+def test_sums_are_formed_once_per_partition_and_designs_fitted_together_share_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(TR, "ROWS_PER_PARTITION", 70)
+    monkeypatch.setattr(TR, "ROWS_SCORED", 40)
+    df = frame(spark, *made_up_rows())
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    try:
+        (one, packed), (_, alone) = (TR.bin_rows(df, 0, FEATURES, "y", "id", together=n) for n in (5, 1))
+        blocks, more = TR.load_blocks([packed]), TR.load_blocks([alone])
+        assert (blocks.count(), more.count()) == (1, 5)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert one.partitions == 1
+    fitted = TR.fit_forests(blocks, {0: one}, [0.1], trees=3)
+    assert TR.r2_scores(blocks, fitted)[(0, 0.1), False][2] == 300
