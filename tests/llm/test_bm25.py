@@ -35,6 +35,12 @@ def test_pruned_search_equals_scoring_everything(seed):
         assert np.allclose(shard.search([terms], 2000, [floor], [(0, 0)])[0][0], [-s for s, _ in best if -s >= floor])
 
 
+def test_queries_without_a_good_enough_document_find_nothing_of_the_same_types():
+    shard = bm25.Shard(np.array([1, 1]), np.array([0, 1]), np.array([0.5, 0.7]), 2)
+    [(scores, ids)] = shard.search([np.array([1])], 1, [9.0], [(0, 0)])
+    assert len(scores) == len(ids) == 0 and scores.dtype == float
+
+
 ITEMS = [(1, "What rises in the east every single morning without fail?", "The sun"), (2, "Name the longest river that crosses seven countries", None), (3, None, None), (4, "one two", "")]
 
 
@@ -82,3 +88,22 @@ def test_repeated_rows_of_a_query_take_no_places(spark):
     documents = spark.createDataFrame([(0, "a b c d")] * 6 + [(1, "a x"), (2, "a b x"), (3, "a b c x")], "doc_id long, text string")
     found = search.top_documents(documents, documents.doc_id == 0, k=3).orderBy("rank").collect()
     assert [(r.rank, r.doc_id) for r in found] == [(1, 3), (2, 2), (3, 1)]
+
+
+def test_a_task_indexes_a_bounded_number_of_words_at_a_time(spark, monkeypatch):
+    pick = random.Random(5)
+    rows = [(i, " ".join(pick.choices([f"w{n}" for n in range(60)], k=20))) for i in range(200)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    expected = search.top_documents(documents, documents.doc_id % 20 == 0, k=3).orderBy("query_id", "rank").collect()
+    shards = spark.sparkContext.accumulator(0)
+    build = bm25.Shard
+
+    def counted(terms, ids, *rest):
+        assert len(ids) <= 200  # of 4000 words in all
+        shards.add(1)
+        return build(terms, ids, *rest)
+
+    monkeypatch.setattr(search, "Shard", counted)
+    monkeypatch.setattr(search, "WIDER", 10**6)
+    found = search.top_documents(documents, documents.doc_id % 20 == 0, k=3, share_words=90).orderBy("query_id", "rank").collect()
+    assert found == expected and shards.value >= 20
