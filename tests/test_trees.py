@@ -149,3 +149,10 @@ def test_sums_are_formed_once_per_partition_and_designs_fitted_together_share_th
     assert one.partitions == 1
     fitted = TR.fit_forests(blocks, {0: one}, [0.1], trees=3)
     assert TR.r2_scores(blocks, fitted)[(0, 0.1), False][2] == 300
+
+
+def test_each_design_of_a_joint_fit_has_its_own_tasks(spark):
+    df = frame(spark, *made_up_rows(60))
+    packed = [TR.bin_rows(df, number, FEATURES, "y", "id", together=3)[1] for number in range(3)]
+    held = TR.load_blocks(packed).mapPartitions(lambda part: [[block.design for block in part]]).collect()
+    assert sorted(held) == [[0], [1], [2]]
