@@ -156,3 +156,24 @@ def test_each_design_of_a_joint_fit_has_its_own_tasks(spark):
     packed = [TR.bin_rows(df, number, FEATURES, "y", "id", together=3)[1] for number in range(3)]
     held = TR.load_blocks(packed).mapPartitions(lambda part: [[block.design for block in part]]).collect()
     assert sorted(held) == [[0], [1], [2]]
+
+
+@pytest.mark.parametrize("nodes_split", [False, True])
+def test_sums_of_features_counted_together_equal_those_of_each(spark, nodes_split):
+    rng = np.random.default_rng(5)
+    sizes = [2, 3, 40, 2, 7, 200]
+    codes = np.asfortranarray(np.column_stack([rng.integers(0, n, 3000) for n in sizes]).astype(np.uint16))
+    block = TR.Block(0, codes, rng.normal(size=3000), np.arange(3000, dtype=np.uint64), np.arange(3000) % 5 == 0)
+    job = TR.Growing(0, TR.Draw(1))
+    if nodes_split:
+        job.open = job.tree.split(0, 4, 3, 3.0, (0.0, 0.0))
+    starts = np.cumsum([0] + sizes)
+    (weight, label), (rows, _) = TR._sums(block, job, starts)
+    assert any(len(group) > 1 for found in block.combined.values() for group, _ in found)
+    drawn, node = TR.Draw(1).weigh(block), job.tree.leaves(codes, binned=True)
+    for i, leaf in enumerate(job.open):
+        here = np.where(node == leaf, drawn, 0)
+        assert rows[i] == np.count_nonzero(here)
+        for f, n in enumerate(sizes):
+            np.testing.assert_allclose(weight[i, starts[f]:starts[f + 1]], np.bincount(codes[:, f], here, n))
+            np.testing.assert_allclose(label[i, starts[f]:starts[f + 1]], np.bincount(codes[:, f], here * block.y, n), atol=1e-9)
